@@ -65,7 +65,7 @@ def truncated_int(c: Column | str) -> Column:
 
 def strict_date(c: Column | str, layout: str) -> Column:
     """Date of text in exactly ``layout``; NULL for other text or impossible dates."""
-    return F.try_to_date(_col(c), F.lit(layout))
+    return F.try_to_date(_col(c), layout)
 
 
 def mixed_layout_date(c: Column | str) -> Column:
