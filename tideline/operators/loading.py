@@ -56,9 +56,14 @@ def typed_rows(
     fields: Sequence[Field],
     keep: Iterable[str] = (),
     null_tokens: Iterable[str] = parse.DEFAULT_NULL_TOKENS,
+    prechecks: Sequence[tuple[Column, str, Column]] = (),
 ) -> DataFrame:
     """Typed columns of ``fields`` plus ``keep`` columns, ``_bad_field`` and
-    ``_bad_value`` (both NULL for a good row)."""
+    ``_bad_value`` (both NULL for a good row).
+
+    ``prechecks`` are (condition, label, value) triples tested before the
+    fields, for whole-row failures such as a document that does not parse.
+    """
     tokens = list(null_tokens)
     raws = {f.name: parse.null_if_token(F.col(f.source), tokens) for f in fields}
     parsed = {f.name: parse_kind(raws[f.name], f.kind) for f in fields}
@@ -67,6 +72,7 @@ def typed_rows(
         for f in fields
         if f.kind != "text"
     ]
+    checks = list(prechecks) + checks
     bad_field = F.lit(None).cast("string")
     bad_value = F.lit(None).cast("string")
     for cond, label, raw in reversed(checks):

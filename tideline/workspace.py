@@ -43,3 +43,30 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def table_path(run_dir: str, table: str) -> str:
     """Path of the table ``table`` inside a run folder."""
     return f"{run_dir}/{table}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Fully qualified URI of ``path``, as Spark reports file paths."""
+    fs, p = _fs_path(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
+def delete_file(spark: SparkSession, path: str) -> bool:
+    """Delete one file (never a folder); True when it was removed."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return bool(fs.delete(p, False))
+    return False
