@@ -70,3 +70,18 @@ def delete_file(spark: SparkSession, path: str) -> bool:
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return bool(fs.delete(p, False))
     return False
+
+
+def list_tree(spark: SparkSession, root: str):
+    """Yield (relative path, length, modification millis) of every file below ``root``.
+
+    This is a listing of file metadata, as Spark's own file index makes; it
+    includes empty files, which file sources skip.
+    """
+    fs, p = _fs_path(spark, root)
+    base = str(fs.makeQualified(p).toString()).rstrip("/") + "/"
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        full = str(st.getPath().toString())
+        yield full[len(base):] if full.startswith(base) else full, int(st.getLen()), int(st.getModificationTime())
