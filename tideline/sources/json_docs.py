@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string value (not a key) that is empty, the word null, or the two
-# characters backslash and n; used to turn such leaves into JSON null.
-_TOKEN_LEAF = r'([:\[,]\s*)"(?:\\n|null)?"(?=\s*[,}\]])'
+# characters backslash and n (written as an escaped backslash and n in JSON
+# text); used to turn such leaves into JSON null.
+_TOKEN_LEAF = r'([:\[,]\s*)"(?:\\\\n|null)?"(?=\s*[,}\]])'
 
 
 def null_token_leaves(text: Column) -> Column:
