@@ -85,3 +85,16 @@ def list_tree(spark: SparkSession, root: str):
         st = it.next()
         full = str(st.getPath().toString())
         yield full[len(base):] if full.startswith(base) else full, int(st.getLen()), int(st.getModificationTime())
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst`` (a folder move is atomic on HDFS and local disks)."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    return bool(fs.rename(s, d))
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents if missing."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
