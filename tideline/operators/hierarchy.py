@@ -3,7 +3,12 @@
 Reachability and levels are found by pointer jumping: every round each open
 node takes over the pointer of the node it points to, so the distance covered
 doubles and a chain of length L resolves in about log2(L) rounds, each a
-distributed join.  The rounds' state is checkpointed so plans stay small.
+distributed join.  Each round's state is written as a table in the job's
+shared work folder, which keeps plans small and survives lost executors.
+
+A round that resolves no node proves that every node still open lies on or
+below a cycle: on a finite chain the nodes nearest the resolved end always
+resolve in the next round.  So cycles cost one extra round, not log2(n).
 """
 
 from __future__ import annotations
@@ -22,7 +27,20 @@ def _rounds_for(n: int) -> int:
     return max(1, math.ceil(math.log2(max(n, 2)))) + 2
 
 
-def resolve(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+class _Rounds:
+    """Writes each round's state to its own folder below ``workdir``."""
+
+    def __init__(self, workdir: str, name: str):
+        self.workdir, self.name, self.i = workdir.rstrip("/"), name, 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.workdir}/{self.name}-round-{self.i}"
+        self.i += 1
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def resolve(nodes: DataFrame, node: str, parent: str, workdir: str) -> DataFrame:
     """Classify every node by where its chain of parents ends.
 
     Returns ``(node, parent, status, level)``: status ``reached`` with the
@@ -30,21 +48,22 @@ def resolve(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     a parent that is not a node, ``cycle`` when the chain never ends.
     Nodes are taken as unique.
     """
+    rounds = _Rounds(workdir, "resolve")
     base = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
     n = base.count()
-    state = base.select(
+    state = rounds.save(base.select(
         "node",
         "parent",
         F.col("parent").alias("up"),
         F.lit(1).alias("dist"),
         F.when(F.col("parent").isNull(), F.lit(REACHED)).alias("status"),
         F.when(F.col("parent").isNull(), F.lit(1)).alias("level"),
-    ).checkpoint(eager=True)
-
+    ))
+    still_open = state.where(F.col("status").isNull()).count()
     for _ in range(_rounds_for(n)):
-        open_ = state.where(F.col("status").isNull()).alias("a")
-        if open_.isEmpty():
+        if still_open == 0:
             break
+        open_ = state.where(F.col("status").isNull()).alias("a")
         done = state.where(F.col("status").isNotNull())
         look = state.select(
             F.col("node").alias("b_node"),
@@ -68,7 +87,11 @@ def resolve(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             .alias("status"),
             F.when(F.col("b_status") == REACHED, F.col("b_level") + F.col("dist")).alias("level"),
         )
-        state = done.unionByName(step).checkpoint(eager=True)
+        state = rounds.save(done.unionByName(step))
+        now_open = state.where(F.col("status").isNull()).count()
+        if now_open == still_open:
+            break
+        still_open = now_open
 
     return state.select(
         "node",
@@ -78,7 +101,7 @@ def resolve(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def root_paths(reached: DataFrame, labels: DataFrame, sep: str = ">") -> DataFrame:
+def root_paths(reached: DataFrame, labels: DataFrame, workdir: str, sep: str = ">") -> DataFrame:
     """Paths of labels from the top node down to each reached node.
 
     ``reached`` has ``(node, parent, level)`` of reached nodes and ``labels``
@@ -86,16 +109,15 @@ def root_paths(reached: DataFrame, labels: DataFrame, sep: str = ">") -> DataFra
     NULL.  Returns ``(node, path, ancestors)`` where ``ancestors`` lists the
     node ids from the top down to the node itself.
     """
+    rounds = _Rounds(workdir, "paths")
     max_level = reached.agg(F.max("level")).first()[0] or 1
-    state = (
-        reached.join(labels, "node", "left")
-        .select(
+    state = rounds.save(
+        reached.join(labels, "node", "left").select(
             "node",
             F.col("parent").alias("up"),
             F.col("label").alias("seg"),
             F.array(F.col("node")).alias("ids"),
         )
-        .checkpoint(eager=True)
     )
     for _ in range(_rounds_for(max_level)):
         open_ = state.where(F.col("up").isNotNull()).alias("a")
@@ -114,7 +136,7 @@ def root_paths(reached: DataFrame, labels: DataFrame, sep: str = ">") -> DataFra
             F.concat(F.col("b_seg"), F.lit(sep), F.col("seg")).alias("seg"),
             F.concat(F.col("b_ids"), F.col("ids")).alias("ids"),
         )
-        state = done.unionByName(step).checkpoint(eager=True)
+        state = rounds.save(done.unionByName(step))
     return state.select("node", F.col("seg").alias("path"), F.col("ids").alias("ancestors"))
 
 

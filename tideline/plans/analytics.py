@@ -147,18 +147,19 @@ def largest_increase_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _staff_status(staff: DataFrame) -> DataFrame:
-    return hierarchy.resolve(staff, "employee_id", "manager_id")
+def _staff_status(staff: DataFrame, run: str) -> DataFrame:
+    return hierarchy.resolve(staff, "employee_id", "manager_id", run)
 
 
 def hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every employee reachable from a top manager, with the '>'-joined chain
     of names from the top and the level from 1."""
+    run = workspace.new_run_dir(spark, "hierarchy_paths")
     staff = read_source(spark, source_dir, "staff")
-    status = _staff_status(staff)
+    status = _staff_status(staff, run)
     reached = status.where(F.col("status") == hierarchy.REACHED)
     labels = staff.select(F.col("employee_id").alias("node"), F.col("employee_name").alias("label"))
-    paths = hierarchy.root_paths(reached, labels)
+    paths = hierarchy.root_paths(reached, labels, run)
     return (
         staff.join(reached.select(F.col("node").alias("employee_id"), "level"), "employee_id")
         .join(paths.select(F.col("node").alias("employee_id"), "path"), "employee_id")
@@ -169,8 +170,9 @@ def hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 def hierarchy_unreachable(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees no top manager reaches, with the reason 'orphan' (the chain
     ends at a missing manager) or 'cycle' (the chain loops)."""
+    run = workspace.new_run_dir(spark, "hierarchy_unreachable")
     staff = read_source(spark, source_dir, "staff")
-    status = _staff_status(staff)
+    status = _staff_status(staff, run)
     return status.where(F.col("status") != hierarchy.REACHED).select(
         F.col("node").alias("employee_id"),
         F.col("parent").alias("manager_id"),
@@ -181,10 +183,11 @@ def hierarchy_unreachable(spark: SparkSession, source_dir: str) -> DataFrame:
 def staff_subtree_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every reachable employee, the number of reachable employees below
     them at any depth and the depth of their subtree."""
+    run = workspace.new_run_dir(spark, "staff_subtree_sizes")
     staff = read_source(spark, source_dir, "staff")
-    reached = _staff_status(staff).where(F.col("status") == hierarchy.REACHED)
+    reached = _staff_status(staff, run).where(F.col("status") == hierarchy.REACHED)
     labels = staff.select(F.col("employee_id").alias("node"), F.lit("").alias("label"))
-    paths = hierarchy.root_paths(reached, labels)
+    paths = hierarchy.root_paths(reached, labels, run)
     sizes = hierarchy.subtree_sizes(paths, reached.select("node", "level"))
     return sizes.select(F.col("node").alias("employee_id"), "descendants", "depth")
 
