@@ -16,7 +16,7 @@ from tideline.plans import landed
 
 
 def py_records(raw: bytes, path: str):
-    """Reference reading: decompress by name, replace bad bytes, csv module."""
+    """Plain reading: decompress by name, replace bad bytes, csv module."""
     if path.endswith(".gz"):
         raw = gzip.decompress(raw)
     text = raw.decode("utf-8", errors="replace")

@@ -192,8 +192,8 @@ def staff_subtree_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     return sizes.select(F.col("node").alias("employee_id"), "descendants", "depth")
 
 
-# Reference SQL (DuckDB, over the raw tables registered as views) stating what
-# each question returns; the tests compare the Spark jobs with it.
+# Expected results as SQL (DuckDB over the raw tables registered as views);
+# the tests compare the Spark jobs with it.
 
 MISSED_SESSIONS_SQL = """
 SELECT userid FROM session_log WHERE iscompleted = 0

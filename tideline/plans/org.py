@@ -226,7 +226,7 @@ def truncate_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.truncate(spark, path)
 
 
-# Reference SQL (DuckDB over the raw tables) for the batch organisation jobs.
+# Expected results as SQL (DuckDB over the raw tables) for the batch organisation jobs.
 # Null tokens are applied to the extracted text, which is equivalent to
 # turning string leaves into JSON null before flattening.
 

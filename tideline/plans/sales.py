@@ -684,7 +684,7 @@ def sales_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, rows_rejected bigint")
 
 
-# Reference SQL (DuckDB over the raw tables) for the sales jobs.  Keys are
+# Expected results as SQL (DuckDB over the raw tables) for the sales jobs.  Keys are
 # numbered in the same orders the jobs use, so whole rows compare.  USD values
 # use exact integer arithmetic: with cents A and R = rate x 10^7 the result in
 # units of 10^-8 is (2*A*10^13 + R) // (2*R), signs applied afterwards.
