@@ -3,7 +3,9 @@
 ``sequence_keys`` numbers rows 1..n (or from ``start``) in a fixed total order
 without pulling the data into one task: the rows are range-partitioned on the
 order, sorted within each range, numbered locally, and each range is shifted
-by the row counts of the ranges before it.  The per-range counts have one row
+by the row counts of the ranges before it.  The numbered ranges are written
+once as a table in the shared work folder, so the counts and the rows agree
+even if a task is recomputed.  The per-range counts have one row
 per partition, a size known in advance, so they are broadcast.  The numbering
 equals ``row_number() OVER (ORDER BY ...)`` however the input is partitioned.
 """
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline import workspace
+
 _PART = "_key_part"
 _MONO = "_key_mono"
 
@@ -39,13 +43,16 @@ def sequence_keys(
     a literal or a column computed from an earlier table, such as its max key + 1.
     """
     n = _partitions(df, partitions)
-    ranged = (
+    spark = df.sparkSession
+    ranged_path = workspace.new_run_dir(spark, "keys") + "/ranged"
+    (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MONO, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(ranged_path)
     )
+    ranged = spark.read.parquet(ranged_path)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -181,7 +181,10 @@ def load_feed(
     """
     done = ledger.read_ledger(spark, places.ledger)
     todo = ledger.pending(staged, done, force)
-    typed = typer(todo)
+    # Parsed once and kept for the good rows, the quarantine and the per-file
+    # counts; the filters then apply to the kept rows instead of being pushed
+    # into (and repeating) the document parsing.
+    typed = typer(todo).persist()
     fields = [c for c in typed.columns if c not in LINEAGE + ["file_size", loading.BAD_FIELD, loading.BAD_VALUE]]
     good = loading.good(typed)
     out_cols = fields + (LINEAGE if with_lineage else [])
@@ -212,6 +215,7 @@ def load_feed(
     totals = per_file.agg(
         F.sum("rows_loaded"), F.sum("rows_rejected"), F.count(F.lit(1))
     ).first()
+    typed.unpersist()
     return Load(
         tables.read_table(spark, places.target),
         int(totals[0] or 0),
