@@ -163,6 +163,31 @@ class FeedTables:
         )
 
 
+ROW_BITS = 32
+
+
+def with_row_keys(spark: SparkSession, good: DataFrame, todo: DataFrame, target: str) -> DataFrame:
+    """Add ``sales_order_key`` = file index * 2^32 + row number within the file.
+
+    Files of the load are numbered in (file time, file name) order, continuing
+    after the files behind the target's largest key; the numbering runs on the
+    small one-row-per-file table, so the rows themselves are never sorted or
+    written twice.  Keys are unique and positive, and stable for a given load.
+    """
+    start: Column | int = 1
+    if workspace.exists(spark, target):
+        top = tables.read_table(spark, target).agg(F.max("sales_order_key")).first()[0]
+        start = (int(top) >> ROW_BITS) + 1 if top is not None else 1
+    files = todo.select("file_name", "file_last_modified").distinct()
+    indexed = keys.sequence_keys(
+        files, [F.col("file_last_modified"), F.col("file_name")], "_file_index", start=start
+    )
+    key = F.shiftleft(F.col("_file_index"), ROW_BITS) + F.col("file_row_number")
+    return good.join(indexed, ["file_name", "file_last_modified"]).withColumn(
+        "sales_order_key", key.cast("bigint")
+    )
+
+
 def load_feed(
     spark: SparkSession,
     staged: DataFrame,
@@ -174,8 +199,8 @@ def load_feed(
 ) -> Load:
     """Load staged rows of files not loaded before into a typed source table.
 
-    Good rows get ``sales_order_key`` values that continue after the target's
-    largest key, in (file time, file name, row) order.  Bad rows go to the
+    Good rows get ``sales_order_key`` values from ``with_row_keys``, after the
+    target's largest key.  Bad rows go to the
     quarantine table with their first failing field.  The files are recorded
     in the ledger only after the target write has committed.
     """
@@ -189,15 +214,7 @@ def load_feed(
     good = loading.good(typed)
     out_cols = fields + (LINEAGE if with_lineage else [])
     if with_key:
-        start = F.lit(1)
-        if workspace.exists(spark, places.target):
-            start = keys.next_key_after(tables.read_table(spark, places.target), "sales_order_key")
-        good = keys.sequence_keys(
-            good,
-            [F.col("file_last_modified"), F.col("file_name"), F.col("file_row_number")],
-            "sales_order_key",
-            start=start,
-        )
+        good = with_row_keys(spark, good, todo, places.target)
         out_cols = ["sales_order_key"] + out_cols
     tables.append(good.select(*out_cols), places.target)
     tables.append(
@@ -723,14 +740,18 @@ ichk AS (
          WHEN tax IS NOT NULL AND n_tax IS NULL THEN 'tax'
          WHEN order_date IS NOT NULL AND n_order_date IS NULL THEN 'order_date' END AS bad_field
   FROM inum),
+ifiles AS (
+  SELECT file_name, file_modified, row_number() OVER (ORDER BY file_modified, file_name) AS file_index
+  FROM (SELECT DISTINCT file_name, file_modified FROM india_orders)),
 in_sales_order AS (
-  SELECT row_number() OVER (ORDER BY file_modified, file_name, line_no)::BIGINT AS sales_order_key,
+  SELECT (f.file_index * 4294967296 + ichk.line_no)::BIGINT AS sales_order_key,
     order_id, customer_name, mobile_key, n_quantity AS order_quantity, n_unit_price AS unit_price,
     n_total_price AS order_value, promotion_code, n_order_amount AS final_order_amount, n_tax AS tax_amount,
     n_order_date AS order_dt, payment_status, shipping_status, payment_method, payment_provider, mobile,
-    delivery_address AS shipping_address, file_name, line_no AS file_row_number,
-    file_modified AS file_last_modified
-  FROM ichk WHERE bad_field IS NULL),
+    delivery_address AS shipping_address, ichk.file_name, line_no AS file_row_number,
+    ichk.file_modified AS file_last_modified
+  FROM ichk JOIN ifiles f ON ichk.file_name = f.file_name AND ichk.file_modified = f.file_modified
+  WHERE bad_field IS NULL),
 ujson AS (
   SELECT file_name, doc_index, file_modified, doc,
     CASE WHEN json_valid(doc) AND ltrim(doc) LIKE '{%' THEN doc::JSON END AS j FROM us_order_docs),
@@ -760,13 +781,18 @@ uchk AS (
     OR (total_price IS NOT NULL AND n_total_price IS NULL) OR (order_amount IS NOT NULL AND n_order_amount IS NULL)
     OR (tax IS NOT NULL AND n_tax IS NULL) OR (order_date IS NOT NULL AND n_order_date IS NULL) AS is_bad
   FROM unum),
+ufiles AS (
+  SELECT file_name, file_modified, row_number() OVER (ORDER BY file_modified, file_name) AS file_index
+  FROM (SELECT DISTINCT file_name, file_modified FROM us_order_docs)),
 us_sales_order AS (
-  SELECT row_number() OVER (ORDER BY file_modified, file_name, doc_index)::BIGINT AS sales_order_key,
+  SELECT (f.file_index * 4294967296 + uchk.doc_index + 1)::BIGINT AS sales_order_key,
     order_id, customer_name, mobile_key, n_quantity AS order_quantity, n_unit_price AS unit_price,
     n_total_price AS order_value, promotion_code, n_order_amount AS final_order_amount, n_tax AS tax_amount,
     n_order_date AS order_dt, payment_status, shipping_status, payment_method, payment_provider, phone,
-    shipping_address, file_name, (doc_index + 1)::BIGINT AS file_row_number, file_modified AS file_last_modified
-  FROM uchk WHERE NOT is_bad),
+    shipping_address, uchk.file_name, (doc_index + 1)::BIGINT AS file_row_number,
+    uchk.file_modified AS file_last_modified
+  FROM uchk JOIN ufiles f ON uchk.file_name = f.file_name AND uchk.file_modified = f.file_modified
+  WHERE NOT is_bad),
 rtok AS (
   SELECT nullif(nullif(rate_date, ''), 'null') AS rate_date,
     nullif(nullif(usd2usd, ''), 'null') AS usd2usd, nullif(nullif(usd2eu, ''), 'null') AS usd2eu,
