@@ -47,7 +47,7 @@ def _same_file(a: DataFrame, b: DataFrame):
 
 def pending(staged: DataFrame, ledger: DataFrame, force: bool) -> DataFrame:
     """Rows of ``staged`` whose file is not yet in ``ledger`` (all rows if forced)."""
-    if force:
+    if force or ledger.isEmpty():
         return staged
     seen = ledger.select(*IDENTITY).distinct()
     return staged.join(seen, _same_file(staged, seen), "left_anti")

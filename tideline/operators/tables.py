@@ -55,3 +55,16 @@ def truncate(spark: SparkSession, path: str) -> DataFrame:
 def row_count(spark: SparkSession, path: str) -> int:
     """Number of rows in the table at ``path``."""
     return read_table(spark, path).count()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer partitions than the cluster has cores.
+
+    Parsing text is CPU-bound; a small file read as one partition would be
+    parsed by one task.  Inputs that already have enough partitions are
+    returned unchanged, so large inputs are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

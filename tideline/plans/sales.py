@@ -209,7 +209,7 @@ def load_feed(
     # Parsed once and kept for the good rows, the quarantine and the per-file
     # counts; the filters then apply to the kept rows instead of being pushed
     # into (and repeating) the document parsing.
-    typed = typer(todo).persist()
+    typed = typer(tables.spread(todo)).persist()
     fields = [c for c in typed.columns if c not in LINEAGE + ["file_size", loading.BAD_FIELD, loading.BAD_VALUE]]
     good = loading.good(typed)
     out_cols = fields + (LINEAGE if with_lineage else [])
@@ -227,7 +227,6 @@ def load_feed(
         F.count_if(F.col(loading.BAD_FIELD).isNull()).alias("rows_loaded"),
         F.count_if(F.col(loading.BAD_FIELD).isNotNull()).alias("rows_rejected"),
     )
-    per_file = per_file.checkpoint(eager=True)
     ledger.record(per_file, places.ledger)
     totals = per_file.agg(
         F.sum("rows_loaded"), F.sum("rows_rejected"), F.count(F.lit(1))
