@@ -969,3 +969,24 @@ UNION ALL SELECT 'sales_fact', 'fk_customer', count(*) FROM sales_fact WHERE cus
 UNION ALL SELECT 'sales_fact', 'fk_payment', count(*) FROM sales_fact WHERE payment_id_fk IS NULL OR payment_id_fk NOT IN (SELECT payment_id_pk FROM payment_dim)
 UNION ALL SELECT 'sales_fact', 'fk_product', count(*) FROM sales_fact WHERE product_id_fk IS NULL OR product_id_fk NOT IN (SELECT product_id_pk FROM product_dim)"""
 )
+
+# The de-duplicated curated table: each feed keeps one row per order id (NULL
+# as one id), the latest by file time, file name and row; otherwise as above.
+CURATED_SALES_DEDUPED_SQL = (
+    "WITH "
+    + SALES_CTE.replace("FROM in_sales_order o LEFT JOIN", "FROM in_latest o LEFT JOIN")
+    .replace("FROM us_sales_order o LEFT JOIN", "FROM us_latest o LEFT JOIN")
+    .replace(
+        "rtok AS (",
+        """in_latest AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+    ORDER BY file_last_modified DESC, file_name DESC, file_row_number DESC) AS rn FROM in_sales_order)
+  WHERE rn = 1),
+us_latest AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+    ORDER BY file_last_modified DESC, file_name DESC, file_row_number DESC) AS rn FROM us_sales_order)
+  WHERE rn = 1),
+rtok AS (""",
+    )
+    + " SELECT * FROM final_tbl"
+)
