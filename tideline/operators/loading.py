@@ -65,21 +65,33 @@ def typed_rows(
     fields, for whole-row failures such as a document that does not parse.
     """
     tokens = list(null_tokens)
-    raws = {f.name: parse.null_if_token(F.col(f.source), tokens) for f in fields}
-    parsed = {f.name: parse_kind(raws[f.name], f.kind) for f in fields}
-    checks = [
-        (parse.fails(raws[f.name], parsed[f.name]), f.label or f.source, raws[f.name])
-        for f in fields
-        if f.kind != "text"
+    keep = list(keep)
+    checked = [f for f in fields if f.kind != "text"]
+    # Step 1 parses every field once; step 2 tests the parsed columns by name,
+    # so the failure tests never parse again.
+    first = df.select(
+        *keep,
+        *[parse_kind(parse.null_if_token(F.col(f.source), tokens), f.kind).alias(f.name) for f in fields],
+        *[parse.null_if_token(F.col(f.source), tokens).alias(f"_raw_{i}") for i, f in enumerate(checked)],
+        *[cond.alias(f"_pre_{i}") for i, (cond, _, _) in enumerate(prechecks)],
+        *[value.alias(f"_prev_{i}") for i, (_, _, value) in enumerate(prechecks)],
+    )
+    checks = [(F.col(f"_pre_{i}"), label, F.col(f"_prev_{i}")) for i, (_, label, _) in enumerate(prechecks)]
+    checks += [
+        (parse.fails(F.col(f"_raw_{i}"), F.col(f.name)), f.label or f.source, F.col(f"_raw_{i}"))
+        for i, f in enumerate(checked)
     ]
-    checks = list(prechecks) + checks
     bad_field = F.lit(None).cast("string")
     bad_value = F.lit(None).cast("string")
     for cond, label, raw in reversed(checks):
         bad_field = F.when(cond, F.lit(label)).otherwise(bad_field)
         bad_value = F.when(cond, raw).otherwise(bad_value)
-    cols = [F.col(k) for k in keep] + [parsed[f.name].alias(f.name) for f in fields]
-    return df.select(*cols, bad_field.alias(BAD_FIELD), bad_value.alias(BAD_VALUE))
+    return first.select(
+        *[F.col(k) for k in keep],
+        *[F.col(f.name) for f in fields],
+        bad_field.alias(BAD_FIELD),
+        bad_value.alias(BAD_VALUE),
+    )
 
 
 def good(typed: DataFrame) -> DataFrame:
