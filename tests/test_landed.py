@@ -12,6 +12,7 @@ import tempfile
 import duckdb
 import pytest
 
+from tideline import workspace
 from tideline.plans import landed
 
 
@@ -23,8 +24,8 @@ def py_records(raw: bytes, path: str):
     return list(csv.reader(io.StringIO(text, newline="")))
 
 
-def write_stage(files):
-    root = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+def write_stage(files, root=None):
+    root = root or tempfile.mkdtemp(prefix="stage-", dir="/tmp")
     for path, mtime, content in files:
         target = os.path.join(root, path)
         os.makedirs(os.path.dirname(target), exist_ok=True)
@@ -145,8 +146,16 @@ def test_load_by_name_and_schema(spark, odd_stage):
     assert schema["name"][2] == 2
 
 
-def test_purge_deletes_only_listed_prefix(spark):
+def test_purge_refuses_stage_not_made_in_run(spark):
     stage = write_stage(ODD_FILES)
+    with pytest.raises(ValueError):
+        landed.load_purge(spark, stage, "emp/")
+    assert os.path.exists(os.path.join(stage, "emp/a.csv"))
+
+
+def test_purge_deletes_only_listed_prefix(spark):
+    run = workspace.new_run_dir(spark, "purge-test").removeprefix("file:")
+    stage = write_stage(ODD_FILES, os.path.join(run, "stage"))
     out = {r.path: (r.rows_loaded, r.purged) for r in landed.load_purge(spark, stage, "emp/").collect()}
     assert out["emp/d.csv"] == (0, True)
     assert out["emp/a.csv"] == (3, True)

@@ -161,3 +161,27 @@ def test_org_flatten_and_tokens(spark):
     text = spark.createDataFrame([('{"a": "", "b": ["null", "x"], "null": "\\\\n", "c": "n"}',)], "t string")
     out = text.select(json_docs.null_token_leaves(F.col("t")).alias("t")).first().t
     assert out == '{"a": null, "b": [null, "x"], "null": null, "c": "n"}'
+
+
+def test_tables_replace_only_inside_own_run_folders(spark):
+    import os
+
+    import pytest
+
+    from tideline import workspace
+    from tideline.operators import tables
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, v string")
+    foreign = os.path.join(tempfile.mkdtemp(prefix="foreign-", dir="/tmp"), "t")
+    df.write.parquet(foreign)
+    with pytest.raises(ValueError):
+        tables.overwrite(df, foreign)
+    with pytest.raises(ValueError):
+        tables.truncate(spark, foreign)
+    assert spark.read.parquet(foreign).count() == 2
+    own = workspace.table_path(workspace.new_run_dir(spark, "tables-test"), "t")
+    tables.create_table(spark, own, df.schema)
+    tables.append(df, own)
+    assert tables.replace(tables.read_table(spark, own).where("v IS NULL"), own).count() == 1
+    assert tables.truncate(spark, own).count() == 0
+    assert not workspace.made_in_this_run(spark, foreign)

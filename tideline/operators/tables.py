@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tideline import workspace
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a path table; ``schema`` lets an empty table be read back."""
@@ -19,8 +21,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    """Replacing a table removes its files, so an existing table may be
+    replaced only inside a run folder made by this process."""
+    if workspace.exists(spark, path) and not workspace.made_in_this_run(spark, path):
+        raise ValueError(f"refusing to replace {path}: not inside a run folder made by this process")
+
+
 def create_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Create (or empty) the table at ``path`` with ``schema`` and no rows."""
+    _check_replaceable(spark, path)
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
     return read_table(spark, path, schema)
 
@@ -32,6 +42,7 @@ def append(df: DataFrame, path: str) -> None:
 
 def overwrite(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the whole content of the table at ``path`` and read it back."""
+    _check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return read_table(df.sparkSession, path, df.schema)
 

@@ -14,6 +14,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Fully qualified run folders that this process created; deletions are allowed
+# only below them, so a job never removes data it did not make itself.
+_RUN_DIRS: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for written tables, from ``spark.checkpoint.dir``."""
@@ -37,9 +41,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     run = f"{shared_root(spark)}/tideline-runs/{name}-{uuid.uuid4().hex[:12]}"
     if run.startswith("/") or run.startswith("file:"):
         os.makedirs(run.removeprefix("file:"), exist_ok=True)
+    _RUN_DIRS.add(qualified(spark, run).rstrip("/"))
     return run
 
 
+def made_in_this_run(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` lies inside a run folder created by this process."""
+    q = qualified(spark, path).rstrip("/")
+    return any(q == r or q.startswith(r + "/") for r in _RUN_DIRS)
+
+
 def table_path(run_dir: str, table: str) -> str:
     """Path of the table ``table`` inside a run folder."""
     return f"{run_dir}/{table}"
@@ -65,7 +76,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def delete_file(spark: SparkSession, path: str) -> bool:
-    """Delete one file (never a folder); True when it was removed."""
+    """Delete one file (never a folder) inside a run folder of this process;
+    True when it was removed.  Any other path raises ``ValueError``."""
+    if not made_in_this_run(spark, path):
+        raise ValueError(f"refusing to delete {path}: not inside a run folder made by this process")
     fs, p = _fs_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return bool(fs.delete(p, False))
