@@ -22,8 +22,9 @@ _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE_OR_SIGN = SPACE | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FOLDED = _BYTE_VALUE.copy()
 _FOLDED[65:91] = _BYTE_VALUE[97:123]
 _powers: dict[int, np.ndarray] = {}
@@ -98,10 +99,13 @@ class Words:
     first: np.ndarray  # for each text, index of its first word; one more at the end
 
 
-def words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Find and hash the words of ``texts``; ``fold_case`` lower-cases A to Z."""
+def words(texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """Find and hash the words of ``texts``; ``fold_case`` lower-cases A to Z.
+
+    ``gaps`` says for each byte whether it separates words.
+    """
     data, at = utf8(texts)
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     opens, closes = inside.copy(), np.ones(len(data), bool)
     edge = at[1:-1][at[1:-1] < len(data)]  # a text's first byte opens a word
     opens[1:] &= ~inside[:-1]
