@@ -24,6 +24,8 @@ def test_words_match_a_regular_expression():
 
 
 def test_shingles_are_distinct_windows():
-    row, value = shingles(words(pa.array(TEXTS), fold_case=True), 3)
+    found = words(pa.array(TEXTS), fold_case=True)
+    row, value, first = shingles(found, 3)
+    assert (found.row[first] == row).all()
     assert np.bincount(row, minlength=len(TEXTS)).tolist() == [1, 0, 0, 0, 2, 1, 1, 3, 1]
     assert len(set(value.tolist())) == 9

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import workspace
+from tideline.llm.key_filter import with_keys
 from tideline.llm.words import mix, powers, slices, utf8, words
 from tideline.sources.tables import read_source
 
@@ -112,8 +113,9 @@ def _near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
                     ], ["doc_id", "t", "line", "whole", "variant", "role"])
 
     path = workspace.new_run_dir(docs.sparkSession, "variants") + "/variants"
-    same = docs.doc_id.eqNullSafe(wanted.doc_id) & (docs.t == wanted.t)
-    docs.join(wanted, same).select(docs.doc_id, docs.t, "text", "wanted").mapInArrow(
+    some = with_keys(docs, wanted, "t")
+    same = some.doc_id.eqNullSafe(wanted.doc_id) & (some.t == wanted.t)
+    some.join(wanted, same).select(some.doc_id, some.t, "text", "wanted").mapInArrow(
         run, "doc_id bigint, t bigint, line bigint, whole bigint, variant bigint, role string"
     ).write.parquet(path)
     variants = docs.sparkSession.read.parquet(path).withColumn("p", place)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import workspace
+from tideline.llm.key_filter import with_keys
 from tideline.llm.suffix_array import repeated
 from tideline.llm.words import prefix_sums, slices, stretch_hashes, utf8
 from tideline.sources.tables import read_source
@@ -163,7 +164,7 @@ def _repeated_spans(texts: DataFrame, length: int, gram: int) -> DataFrame:
     wanted = wanted.groupBy("t1", "t2").agg(F.collect_list(F.struct("start", "size", "filed", "bytes", "runs")).alias("wanted"))
     raw = F.encode("text", "utf-8")
     (
-        texts.join(wanted, ["t1", "t2"])
+        with_keys(texts, wanted, "t1").join(wanted, ["t1", "t2"])
         .select("t1", "t2", raw.alias("raw"), F.explode("wanted").alias("w"))
         .select("t1", "t2", "w.start", "w.filed", "w.bytes", "w.runs", F.substring("raw", F.col("w.start").cast("int") + 1, F.col("w.size").cast("int")).alias("content"))
         .write.parquet(f"{root}/pieces")

@@ -119,8 +119,9 @@ def words(texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = SPACE) ->
     return Words(row, start, end, stretch_hashes(sums, start, end), first)
 
 
-def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of ``size`` words: (row, hash) sorted by both.
+def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of ``size`` words: (row, hash, index of the first word),
+    sorted by row and hash.
 
     A text with fewer words has one shingle, its whole word sequence; a text
     without words has none.
@@ -131,16 +132,19 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     value = np.full(n, size, np.uint64)
     for k in range(size):
         value += found.hash[k : k + n] * weights[k]
-    whole = found.row[:n] == found.row[size - 1 : size - 1 + n]
+    whole = np.flatnonzero(found.row[:n] == found.row[size - 1 : size - 1 + n])
     short = np.flatnonzero((count > 0) & (count < size))
     tail = count[short].astype(np.uint64)
     for k in range(size - 1):
         has = count[short] > k
         tail[has] += found.hash[found.first[short[has]] + k] * weights[k]
-    row = np.concatenate([found.row[:n][whole], short])
+    first = np.concatenate([whole, found.first[short]])
     value = mix(np.concatenate([value[whole], tail]))
-    order = np.lexsort((value, row))
-    row, value = row[order], value[order]
+    order = np.argsort(value)
+    row = found.row[first[order]]
+    order = order[np.argsort(row.astype(np.uint16) if len(count) < 65536 else row, kind="stable")]
+    first, value = first[order], value[order]
+    row = found.row[first]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
-    return row[new], value[new]
+    return row[new], value[new], first[new]
