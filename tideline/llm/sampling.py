@@ -109,9 +109,9 @@ class _Lattice:
                 last = new[y] if y < len(new) else len(source)
                 value = weight[new[x] : last] + total[target[new[x] : last]]
                 total[source[new[x:y]]] = np.logaddexp.reduceat(value, new[x:y] - new[x])
-        order = np.argsort(source, kind="stable")
-        self.source, self.target, self.ids = source[order], target[order], self.ids[order]
-        self.log_chance = weight[order] + total[self.target] - total[self.source]
+        chance = weight + total[target] - total[source]
+        order = np.lexsort((-chance, source))  # likely steps first
+        self.source, self.target, self.ids, self.log_chance = source[order], target[order], self.ids[order], chance[order]
         self.begin = np.searchsorted(self.source, np.arange(n + 1))
         self.sums = np.append(0, np.cumsum(np.exp(self.log_chance)))
 
@@ -119,7 +119,11 @@ class _Lattice:
         """A random edge out of each node."""
         a, b = self.begin[node], self.begin[node + 1]
         at = self.sums[a] + noise * (self.sums[b] - self.sums[a])
-        return np.clip(np.searchsorted(self.sums, at, "right") - 1, a, b - 1)
+        edge, live = a.copy(), np.arange(len(a))
+        while len(live):
+            live = live[(edge[live] + 1 < b[live]) & (self.sums[edge[live] + 1] <= at[live])]
+            edge[live] += 1
+        return edge
 
 
 def _uniform(seed: np.ndarray, counter: np.ndarray) -> np.ndarray:
