@@ -2,11 +2,19 @@
 brute-force reading of the same tables."""
 
 import json
+import os
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import duck
+from tideline import workspace
+from tideline.functions import parse
+from tideline.operators import ledger
 from tideline.plans import retail, sales
+from tideline.sources import json_docs
+from tideline.streaming import org_chain
 
 
 def test_approx_distinct_customers_within_five_percent(spark, sf):
@@ -73,3 +81,44 @@ def test_batch_jobs_report_written_rows(spark, sf):
     india = spark.read.parquet(f"{sf}/india_orders.parquet").count()
     assert s["in_sales_order"][0] + s["in_sales_order"][1] == india
     assert s["region_dim"][0] == 2
+
+
+def test_a_broken_load_can_run_again(spark, sf, tmp_path, monkeypatch):
+    places = sales.FeedTables.under(workspace.new_run_dir(spark, "retry"), "orders")
+
+    def fail(*_):
+        raise OSError("made up: the ledger can't be written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ledger, "record", fail)
+        with pytest.raises(OSError):
+            sales.load_india(spark, sf, places)
+    load = sales.load_india(spark, sf, places)
+    assert load.table.count() == load.loaded > 0
+    assert load.table.select("sales_order_key").distinct().count() == load.loaded
+
+
+def test_strict_numbers_and_exact_percentages(spark):
+    row = spark.createDataFrame([("5\n", '\n{"n": 1e7, "s": "3"}')], "t string, j string")
+    doc = json_docs.parse_object(F.col("j"))
+    got = row.select(parse.plain_integer("t"), parse.plain_decimal("t", 9, 2), json_docs.number_text(doc, "n"), json_docs.number_text(doc, "s")).first()
+    assert tuple(got) == (None, None, "10000000", "3")
+    pairs = [("1123449.996", "1000000"), ("87.5", "100"), ("1", "0"), ("100.005", "100"), ("99.995", "100"), ("-50", "-100"), ("-150", "-100")]
+    money = spark.createDataFrame(pairs, "now string, old string").select(F.col("now").cast("decimal(38,4)"), F.col("old").cast("decimal(38,4)"))
+    got = [r[0] for r in money.select(parse.percent_change(F.col("now"), F.col("old"))).collect()]
+    assert got == ["12.34%", "-12.50%", None, "0.01%", "-0.01%", "-50.00%", "50.00%"]
+
+
+def test_stream_takes_any_layout_and_age(spark):
+    root = workspace.new_run_dir(spark, "layouts").removeprefix("file:")
+    paths = org_chain.ChainPaths(landing=f"{root}/landing", root=root)
+    os.makedirs(paths.landing)
+    files = {"line.json": '[{"location": {"city": "a"}},{"projects": {}}]', "pretty.json": '[\n  {\n "location": 1\n  },\n  "text"\n]',
+             "damaged.json": '[\n{"location": 2},\n{"loc\n]\n', "late.json": "[{}]"}
+    for name, text in files.items():
+        with open(f"{paths.landing}/{name}", "w") as out:
+            out.write(text)
+    os.utime(f"{paths.landing}/late.json", (10**9, 10**9))
+    org_chain.ingest(spark, paths)
+    got = sorted((r.filename, r.file_row_num) for r in org_chain.raw_table(spark, paths).collect())
+    assert got == [("damaged.json", 1), ("late.json", 1), ("line.json", 1), ("line.json", 2), ("pretty.json", 1)]

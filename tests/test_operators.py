@@ -16,43 +16,30 @@ D = dt.date
 
 
 def test_missed_rows_and_streaks(spark):
-    rows = [
-        (1, D(2022, 2, 1), 0), (1, D(2022, 2, 2), 0), (2, D(2022, 2, 2), 1), (2, D(2022, 2, 3), 0),
-        (2, D(2022, 2, 4), 0), (3, D(2022, 2, 2), 1), (4, D(2022, 2, 3), 0), (4, D(2022, 2, 4), 0),
-        (5, D(2022, 3, 1), 0), (5, D(2022, 3, 2), 0), (5, D(2022, 3, 3), 0),
-        (6, D(2022, 3, 1), 0), (6, D(2022, 3, 3), 0), (6, D(2022, 3, 5), 0),
-        (7, D(2022, 3, 1), 0), (7, D(2022, 3, 1), 0), (7, D(2022, 3, 2), None), (7, None, 0),
-        (8, D(2022, 3, 1), 0), (8, D(2022, 3, 2), 1), (8, D(2022, 3, 2), 0), (8, D(2022, 3, 3), 2),
-        (8, D(2022, 3, 3), 0),
-    ]
+    missed = {21: [3, 4, 5], 22: [3, 5, 7], 23: [8, 9], 24: [11, 11, 12], 25: [28, 29, 30, 31]}
+    rows = [(user, D(2023, 5, day), 0) for user, days in missed.items() for day in days]
+    rows += [(21, D(2023, 5, 6), 1), (23, D(2023, 5, 10), 2), (23, D(2023, 5, 11), None), (25, None, 0), (26, D(2023, 5, 1), 1)]
     s = spark.createDataFrame(rows, "userid bigint, sessiondate date, iscompleted bigint")
-    assert sorted(r.userid for r in analytics.users_with_missed_rows(s).collect()) == [5, 6, 7, 8]
-    assert sorted(r.userid for r in analytics.users_with_missed_streak(s).collect()) == [5, 8]
+    assert sorted(r.userid for r in analytics.users_with_missed_rows(s).collect()) == [21, 22, 24, 25]
+    assert sorted(r.userid for r in analytics.users_with_missed_streak(s).collect()) == [21, 25]
 
 
 def test_best_sellers_keep_ties(spark):
-    dates = {1: ["02-04", "04-04", "06-04", "08-04", "09-04"], 2: ["03-04", "04-04", "06-04", "10-04"],
-             3: ["03-06", "05-04", "10-04", "12-04"]}
-    rows = [(i, dt.datetime.strptime(d + "-2024", "%m-%d-%Y").date()) for i, ds in dates.items() for d in ds]
-    rows.append((9, None))
-    s = spark.createDataFrame(rows, "id bigint, sales_date date")
-    got = sorted((r.qtr, r.id, r.numberofsales) for r in analytics.best_sellers(s, by_year=False).collect()
-                 if r.qtr is not None)
-    assert got == [(1, 1, 1), (1, 2, 1), (1, 3, 1), (2, 1, 2), (2, 2, 2), (3, 1, 2), (4, 3, 2)]
-    nulls = [r for r in analytics.best_sellers(s, by_year=False).collect() if r.qtr is None]
-    assert [(r.id, r.numberofsales) for r in nulls] == [(9, 1)]
+    sales_per_quarter = {31: (4, 0, 2), 32: (4, 1, 0), 33: (1, 1, 3)}
+    rows = [(i, D(2023, 3 * q + 2, 10 + k)) for i, counts in sales_per_quarter.items() for q, n in enumerate(counts) for k in range(n)]
+    s = spark.createDataFrame([*rows, (39, None)], "id bigint, sales_date date")
+    got = [(r.qtr, r.id, r.numberofsales) for r in analytics.best_sellers(s, by_year=False).collect()]
+    assert sorted(got, key=str) == [(1, 31, 4), (1, 32, 4), (2, 32, 1), (2, 33, 1), (3, 33, 3), (None, 39, 1)]
 
 
 def test_largest_rise_and_previous_or_own(spark):
-    rows = [(1, D(2024, 1, 4), 50), (1, D(2024, 1, 4), 20), (1, D(2024, 2, 4), 100), (2, D(2024, 1, 4), 40),
-            (1, D(2024, 1, 5), 50), (2, D(2024, 2, 4), 100), (1, D(2024, 2, 4), 50),
-            (3, D(2024, 1, 1), None), (3, D(2024, 2, 1), 500)]
+    rows = [(71, D(2023, 6, 2), 10), (71, D(2023, 6, 9), 15), (71, D(2023, 7, 1), 90), (72, D(2023, 6, 5), 7),
+            (72, D(2023, 8, 5), 80), (73, D(2023, 6, 1), None), (73, D(2023, 7, 1), 900)]
     v = spark.createDataFrame(rows, "pageid bigint, visitdate date, visits bigint")
     rises = analytics.monthly_rises(v, by_year=False)
     by = {(r.pageid, r.mon): r.inc for r in rises.collect()}
-    assert by[(1, 2)] == 30 and by[(2, 2)] == 60 and by[(1, 1)] == 0
-    assert by[(3, 1)] is None and by[(3, 2)] is None
-    assert [r.pageid for r in ranking.top_ties(rises, [], "inc").collect()] == [2]
+    assert by == {(71, 6): 0, (71, 7): 65, (72, 6): 0, (72, 8): 73, (73, 6): None, (73, 7): None}
+    assert [r.pageid for r in ranking.top_ties(rises, [], "inc").collect()] == [72]
 
 
 def _hier(spark, rows):
@@ -67,8 +54,8 @@ def _hier(spark, rows):
 
 
 def test_hierarchy_paths_cycles_orphans(spark):
-    rows = [(1, "Alice", None), (2, "Bob", 1), (3, "Charlie", 1), (4, "David", 2), (5, "Eve", 2), (6, "Frank", 3),
-            (7, None, 6), (8, "Gus", 7), (9, "a>b", 1), (10, "x", 11), (11, "y", 12), (12, "z", 10),
+    rows = [(1, "root", None), (2, "left", 1), (3, "right", 1), (4, "leaf", 2), (6, "deep", 3), (7, None, 6),
+            (8, "under", 7), (9, "a>b", 1), (10, "x", 11), (11, "y", 12), (12, "z", 10),
             (13, "o", 99), (14, "p", 13), (15, "", None), (16, "q", 15)]
     rows += [(100 + i, f"c{i}", 100 + i - 1 if i else None) for i in range(40)]
     st, paths, sizes = _hier(spark, rows)
@@ -77,11 +64,11 @@ def test_hierarchy_paths_cycles_orphans(spark):
     assert status[13][0] == status[14][0] == "orphan"
     assert status[8] == ("reached", 5) and status[139] == ("reached", 40)
     p = {r.node: r.path for r in paths.collect()}
-    assert p[4] == "Alice>Bob>David" and p[9] == "Alice>a>b" and p[16] == ">q"
+    assert p[4] == "root>left>leaf" and p[9] == "root>a>b" and p[16] == ">q"
     assert p[7] is None and p[8] is None
     assert p[139] == ">".join(f"c{i}" for i in range(40))
     z = {r.node: (r.descendants, r.depth) for r in sizes.collect()}
-    assert z[1] == (8, 4) and z[3] == (3, 3) and z[100] == (39, 39) and z[139] == (0, 0)
+    assert z[1] == (7, 4) and z[3] == (3, 3) and z[100] == (39, 39) and z[139] == (0, 0)
 
 
 def test_sequence_keys_do_not_depend_on_partitioning(spark):

@@ -1,33 +1 @@
-"""Column expressions shared by the jobs: null tokens, strict number and date
-parsing, mixed date layouts and text formatting.  All are built-in Spark
-expressions, so they run inside whole-stage code generation."""
-
-from tideline.functions.parse import (
-    DEFAULT_NULL_TOKENS,
-    PLAIN_DECIMAL,
-    PLAIN_INTEGER,
-    fails,
-    mixed_layout_date,
-    null_if_token,
-    percent_text,
-    plain_decimal,
-    plain_integer,
-    rounded_long,
-    strict_date,
-    truncated_int,
-)
-
-__all__ = [
-    "DEFAULT_NULL_TOKENS",
-    "PLAIN_DECIMAL",
-    "PLAIN_INTEGER",
-    "fails",
-    "mixed_layout_date",
-    "null_if_token",
-    "percent_text",
-    "plain_decimal",
-    "plain_integer",
-    "rounded_long",
-    "strict_date",
-    "truncated_int",
-]
+"""Column expressions shared by the jobs."""

@@ -8,6 +8,7 @@ can tell a bad value (non-null text that parses to NULL) from a missing one.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 DEFAULT_NULL_TOKENS = ("", "null")
 
 # A plain decimal number: optional sign, digits and at most one decimal point.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A plain integer: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -58,7 +59,7 @@ def plain_integer(c: Column | str) -> Column:
 def truncated_int(c: Column | str) -> Column:
     """Int of plain decimal text with any fraction dropped toward zero."""
     c = _col(c)
-    whole = F.regexp_replace(c, r"\..*$", "")
+    whole = F.regexp_replace(c, r"(?s)\..*", "")
     whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(c.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
 
@@ -82,8 +83,16 @@ def fails(raw: Column | str, parsed: Column) -> Column:
     return _col(raw).isNotNull() & parsed.isNull()
 
 
-def percent_text(ratio_times_100: Column) -> Column:
-    """Text of a percentage with exactly two decimals and a trailing '%',
-    rounded half away from zero, such as '-12.50%'."""
-    fixed = F.round(ratio_times_100, 2).cast("decimal(38,2)").cast("string")
-    return F.concat(fixed, F.lit("%"))
+def percent_change(now: Column, before: Column) -> Column:
+    """The change from ``before`` to ``now`` as text such as '-12.50%'; NULL if
+    ``before`` is zero.
+
+    Both have four decimals, so the quotient of whole numbers and its remainder
+    settle the second decimal exactly, half away from zero.
+    """
+    change = ((now - before) * 10000).cast("decimal(38,0)")
+    base = F.abs(before * 10000).cast("decimal(38,0)")
+    twice = F.call_function("div", F.abs(change) * 20000 + base, F.when(base != 0, base * 2))
+    sign = F.when((change < 0) != (before < 0), -1).otherwise(1)
+    fixed = (twice * sign).cast("decimal(20,0)") * F.lit(Decimal("0.01"))
+    return F.concat(fixed.cast("decimal(38,2)").cast("string"), F.lit("%"))

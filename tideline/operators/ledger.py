@@ -2,8 +2,9 @@
 
 A file is identified by (file_name, file_size, file_last_modified).  A load
 skips files already in the ledger unless forced, and records its files only
-after its write has committed, so a retried load that failed midway loads the
-file again instead of losing it.
+after its write has committed.  Rows of a load that the ledger doesn't name are never
+read, so a load that broke midway can run again and neither loses nor doubles
+a row.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ LEDGER_SCHEMA = StructType(
         StructField("file_last_modified", TimestampNTZType()),
         StructField("rows_loaded", LongType()),
         StructField("rows_rejected", LongType()),
+        StructField("load_id", StringType()),
     ]
 )
 
@@ -53,6 +55,14 @@ def pending(staged: DataFrame, ledger: DataFrame, force: bool) -> DataFrame:
     return staged.join(seen, _same_file(staged, seen), "left_anti")
 
 
+def committed(spark: SparkSession, path: str, ledger: DataFrame) -> DataFrame | None:
+    """The rows at ``path`` of loads that the ledger has recorded; None before the first load."""
+    if not workspace.exists(spark, path):
+        return None
+    loads = ledger.select("load_id").distinct()
+    return spark.read.parquet(path).join(loads, "load_id", "left_semi").drop("load_id")
+
+
 def record(per_file: DataFrame, path: str) -> None:
     """Append one ledger row per loaded file."""
     tables.append(per_file.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA]), path)

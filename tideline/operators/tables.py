@@ -63,11 +63,6 @@ def truncate(spark: SparkSession, path: str) -> DataFrame:
     return create_table(spark, path, schema)
 
 
-def row_count(spark: SparkSession, path: str) -> int:
-    """Number of rows in the table at ``path``."""
-    return read_table(spark, path).count()
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input read in fewer partitions than the cluster has cores.
 

@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,7 +115,8 @@ def stage_us(raw: DataFrame) -> DataFrame:
 
 
 def _us_text_columns(staged: DataFrame) -> DataFrame:
-    cols = [json_docs.field(F.col("doc"), key).alias(name) for key, name, _ in US_KEYS]
+    read = {True: json_docs.number_text, False: json_docs.field}
+    cols = [read[kind.startswith(("bigint", "decimal"))](F.col("doc"), key).alias(name) for key, name, kind in US_KEYS]
     return staged.select(*cols, "doc", "doc_text", *LINEAGE, "file_size")
 
 
@@ -166,7 +168,7 @@ class FeedTables:
 ROW_BITS = 32
 
 
-def with_row_keys(spark: SparkSession, good: DataFrame, todo: DataFrame, target: str) -> DataFrame:
+def with_row_keys(spark: SparkSession, good: DataFrame, todo: DataFrame, target: DataFrame | None) -> DataFrame:
     """Add ``sales_order_key`` = file index * 2^32 + row number within the file.
 
     Files of the load are numbered in (file time, file name) order, continuing
@@ -175,8 +177,8 @@ def with_row_keys(spark: SparkSession, good: DataFrame, todo: DataFrame, target:
     written twice.  Keys are unique and positive, and stable for a given load.
     """
     start: Column | int = 1
-    if workspace.exists(spark, target):
-        top = tables.read_table(spark, target).agg(F.max("sales_order_key")).first()[0]
+    if target is not None:
+        top = target.agg(F.max("sales_order_key")).first()[0]
         start = (int(top) >> ROW_BITS) + 1 if top is not None else 1
     files = todo.select("file_name", "file_last_modified").distinct()
     indexed = keys.sequence_keys(
@@ -201,9 +203,11 @@ def load_feed(
 
     Good rows get ``sales_order_key`` values from ``with_row_keys``, after the
     target's largest key.  Bad rows go to the
-    quarantine table with their first failing field.  The files are recorded
-    in the ledger only after the target write has committed.
+    quarantine table with their first failing field.  Each load writes folders
+    of its own, and its rows count once the ledger has recorded its files; what
+    a load left behind that broke before that is never read.
     """
+    load = f"load_id=load-{uuid.uuid4().hex}"
     done = ledger.read_ledger(spark, places.ledger)
     todo = ledger.pending(staged, done, force)
     # Parsed once and kept for the good rows, the quarantine and the per-file
@@ -214,26 +218,23 @@ def load_feed(
     good = loading.good(typed)
     out_cols = fields + (LINEAGE if with_lineage else [])
     if with_key:
-        good = with_row_keys(spark, good, todo, places.target)
+        good = with_row_keys(spark, good, todo, ledger.committed(spark, places.target, done))
         out_cols = ["sales_order_key"] + out_cols
-    tables.append(good.select(*out_cols), places.target)
-    tables.append(
-        loading.bad(typed).select(
-            "file_name", "file_row_number", loading.BAD_FIELD, loading.BAD_VALUE
-        ),
-        places.quarantine,
-    )
+    good.select(*out_cols).write.parquet(f"{places.target}/{load}")
+    loading.bad(typed).select(
+        "file_name", "file_row_number", loading.BAD_FIELD, loading.BAD_VALUE
+    ).write.parquet(f"{places.quarantine}/{load}")
     per_file = typed.groupBy(*ledger.IDENTITY).agg(
         F.count_if(F.col(loading.BAD_FIELD).isNull()).alias("rows_loaded"),
         F.count_if(F.col(loading.BAD_FIELD).isNotNull()).alias("rows_rejected"),
     )
-    ledger.record(per_file, places.ledger)
+    ledger.record(per_file.withColumn("load_id", F.lit(load.removeprefix("load_id="))), places.ledger)
     totals = per_file.agg(
         F.sum("rows_loaded"), F.sum("rows_rejected"), F.count(F.lit(1))
     ).first()
     typed.unpersist()
     return Load(
-        tables.read_table(spark, places.target),
+        ledger.committed(spark, places.target, ledger.read_ledger(spark, places.ledger)),
         int(totals[0] or 0),
         int(totals[1] or 0),
         int(totals[2] or 0),
@@ -300,7 +301,7 @@ def load_skip_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     run = workspace.new_run_dir(spark, "load_skip_bad_rows")
     places = FeedTables.under(run, "in_sales_order")
     load_india(spark, source_dir, places)
-    return tables.read_table(spark, places.quarantine).select(
+    return ledger.committed(spark, places.quarantine, ledger.read_ledger(spark, places.ledger)).select(
         "file_name",
         F.col("file_row_number").alias("line_no"),
         F.col(loading.BAD_FIELD).alias("bad_field"),

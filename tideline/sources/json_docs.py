@@ -6,9 +6,7 @@ Each element parses on its own, so one damaged element never hides the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON string value (not a key) that is empty, the word null, or the two
@@ -25,7 +23,7 @@ def null_token_leaves(text: Column) -> Column:
 def parse_object(text: Column) -> Column:
     """Variant of JSON text that is an object; NULL for invalid JSON or any other value."""
     v = F.try_parse_json(text)
-    return F.when(F.ltrim(text).startswith("{"), v)
+    return F.when(text.rlike(r"^\s*\{"), v)
 
 
 def field(doc: Column, key: str, as_type: str = "string") -> Column:
@@ -35,14 +33,9 @@ def field(doc: Column, key: str, as_type: str = "string") -> Column:
     return F.try_variant_get(doc, path, as_type)
 
 
-def elements(
-    docs: DataFrame,
-    text: str = "doc",
-    keep: Iterable[str] = (),
-    null_tokens: bool = False,
-) -> DataFrame:
-    """Parse element texts; adds ``doc`` (variant, NULL when not a JSON object)."""
-    raw = F.col(text)
-    if null_tokens:
-        raw = null_token_leaves(raw)
-    return docs.select(*keep, parse_object(raw).alias("doc"))
+def number_text(doc: Column, key: str) -> Column:
+    """The value of ``key`` as text; a number that JSON gives with an exponent is
+    written out, so that it reads like any other number."""
+    text = field(doc, key)
+    plain = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"\.0+$", "")
+    return F.when(text.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+\z"), plain).otherwise(text)

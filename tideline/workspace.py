@@ -8,7 +8,6 @@ local session with no checkpoint directory gets a private temporary one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,8 +38,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """Return a fresh, unused folder for one run of the job ``name``."""
     run = f"{shared_root(spark)}/tideline-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if run.startswith("/") or run.startswith("file:"):
-        os.makedirs(run.removeprefix("file:"), exist_ok=True)
+    make_dirs(spark, run)
     _RUN_DIRS.add(qualified(spark, run).rstrip("/"))
     return run
 
