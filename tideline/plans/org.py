@@ -187,6 +187,12 @@ def org_dim_projects(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_projects(spark, clean_of_source(spark, source_dir), run)
 
 
+def org_projects_per_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of distinct projects per status, as the project dimension has them."""
+    projects = org_dim_projects(spark, source_dir)
+    return projects.groupBy("status").agg(F.countDistinct("project").alias("projects"))
+
+
 def org_location_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean rows kept out of the location dimension by a NULL required value."""
     run = workspace.new_run_dir(spark, "org_location_violations")
@@ -312,3 +318,8 @@ TRUNCATE_TABLE_SQL = (
     "WITH " + ORG_CLEAN_CTE
     + " SELECT country, state, city, name, type, department, project_status, projects FROM clean WHERE false"
 )
+
+ORG_PROJECTS_PER_STATUS_SQL = (
+    "WITH " + ORG_CLEAN_CTE
+    + " SELECT project_status AS status, count(DISTINCT projects) AS projects FROM clean GROUP BY ALL"
+)

@@ -667,6 +667,21 @@ def sales_usd_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sales_by_payment_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and USD revenue per payment method and calendar quarter.
+
+    The sales fact has one row per curated row, and its payment dimension row the
+    same method, so the curated rows are grouped without building the star.
+    """
+    curated = _curated(spark, source_dir, "sales_by_payment_quarter")
+    amount = F.col("us_total_order_amount")
+    return curated.groupBy(F.trunc("order_dt", "quarter").alias("quarter"), "payment_method").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(amount).cast("decimal(38,8)").alias("usd_total"),
+        F.count_if(amount.isNull()).alias("unconverted"),
+    )
+
+
 def approx_order_amount_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of USD order amounts per country."""
     curated = _curated(spark, source_dir, "approx_order_amount_quantiles")
@@ -991,3 +1006,10 @@ rtok AS (""",
     )
     + " SELECT * FROM final_tbl"
 )
+
+SALES_BY_PAYMENT_QUARTER_SQL = (
+    "WITH " + SALES_CTE + """
+SELECT date_trunc('quarter', order_dt)::DATE AS quarter, payment_method, count(*) AS orders,
+  sum(us_total_order_amount) AS usd_total, count(*) FILTER (WHERE us_total_order_amount IS NULL) AS unconverted
+FROM final_tbl GROUP BY ALL"""
+)
