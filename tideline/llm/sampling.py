@@ -31,7 +31,7 @@ from tideline.sources.tables import read_source
 
 SAMPLES = 2
 SHARPNESS = 2.0  # larger: likelier segmentations are drawn more often
-SLICE = 6_000_000
+SLICE = 1_500_000
 _BLANK = "▁".encode()
 
 
