@@ -2,6 +2,7 @@
 Python reading of the same bytes."""
 
 import calendar
+import codecs
 import csv
 import datetime as dt
 import gzip
@@ -16,11 +17,14 @@ from tideline import workspace
 from tideline.plans import landed
 
 
+codecs.register_error("each_byte", lambda e: ("\ufffd", e.start + 1))
+
+
 def py_records(raw: bytes, path: str):
     """Plain reading: decompress by name, replace bad bytes, csv module."""
     if path.endswith(".gz"):
         raw = gzip.decompress(raw)
-    text = raw.decode("utf-8", errors="replace")
+    text = raw.decode("utf-8", errors="each_byte")
     return list(csv.reader(io.StringIO(text, newline="")))
 
 
@@ -48,6 +52,14 @@ ODD_FILES = [
     ("other/f.csv", T0, b'id\n10\n'),
 ]
 
+# Made-up records with quotes and bytes where they don't belong.
+ROUGH_FILES = [
+    ("a.csv", T0, b'id,note\n1,5" pipe\n2,6" and 7" pipes\n3,"closed" then "more"\n4,"a,b" tail,"c\nd",x"y\n5,""\n'),
+    ("b.csv", T0, b'id,note\n1,"' + b'""' * 20_000 + b'"\n2,"' + b'x""\n,' * 3_000 + b'"\n3,end\n'),
+    ("c.csv", T0, b'id,note\n1,cut \xe2\x82 short\n2,\xf0\x9f\x98\xed\xa0\x80\xc0\xaf\n3,\xe2\x82\xac \xf0\x9f\x98\x80\n4,\xef\xbf\xbd\xff\n'),
+    ("d.csv", T0, b'id,note\r\n1,"two\r\n\r\nlines"\r\n2,"""quoted"""\r\n3,"never closed\r\n4,x\r\n'),
+]
+
 
 @pytest.fixture(scope="module")
 def odd_stage():
@@ -97,6 +109,31 @@ def test_records_exact_when_files_split(spark, real_stage):
     assert got == expected_records(rows)
 
 
+@pytest.mark.parametrize("block", [2_000, 1 << 27])
+def test_rough_records_match_python_csv(spark, block):
+    stage = write_stage(ROUGH_FILES)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    try:
+        got = _got_records(spark, stage)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = expected_records(ROUGH_FILES)
+    # Only the last line end of a file may differ in a field that never closes.
+    assert {k: [f.rstrip("\r\n") for f in v] for k, v in got.items()} == {k: [f.rstrip("\r\n") for f in v] for k, v in want.items()}
+
+
+def test_other_delimiter_and_plain_quotes(spark):
+    stage = write_stage([("a.txt", T0, b'id|note\n1|"a|b"\n2|x, y\n'), ("b.log", T0, b"skipped\n")])
+    from tideline.sources import csv as csv_src
+
+    def fields(**options):
+        recs = csv_src.records(spark, stage, delimiter="|", glob="*.txt", **options)
+        return [r.fields for r in recs.orderBy("record_no").collect()]
+
+    assert fields() == [["id", "note"], ["1", "a|b"], ["2", "x, y"]]
+    assert fields(quoted=False) == [["id", "note"], ["1", '"a', 'b"'], ["2", "x, y"]]
+
+
 def test_header_and_ragged(spark, odd_stage):
     heads = {(r.path, r.ordinal): (r.column_name, r.folded_name) for r in landed.csv_header_scan(spark, odd_stage).collect()}
     assert heads[("emp/b.csv", 1)] == ("Dept", "dept")

@@ -3,109 +3,180 @@
 Spark's CSV reader applies one header to every file and cannot number records
 within a file, so records are framed from text lines instead, on the cluster:
 
-1. lines are read with the text reader (plain files split across tasks, gzip
-   decompressed by file extension) and numbered exactly per file;
-2. a line starts a record when the count of double quotes before it in its
-   file is even; that parity is a running sum per block plus the parity of
-   the file's earlier blocks;
-3. single-line records (the common case) need no shuffle; only the few
-   records spanning lines are grouped and joined with their line breaks;
-4. fields split at commas outside quotes with one regular expression, and
-   quoted fields lose their quotes, doubled quotes reading as one.
-
-Invalid UTF-8 bytes become one U+FFFD each.  Record 0 is the header.
+1. the text reader splits plain files across tasks and decompresses gzip by
+   file extension.  Whether a quoted field is still open at the end of a line
+   depends on whether one was open at its start, and a block of a file begins
+   with either, so every block is numbered for both cases while it is read;
+2. a table with one row per block then says which case holds, and how many
+   records its file has before it.  Lines are never shuffled or sorted;
+3. only the few records that span lines are put together by a grouping.
+
+A quote opens a field only as the field's first character.  Each byte that
+isn't part of valid UTF-8 becomes one U+FFFD.  Record 0 is the header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline import workspace
 from tideline.sources import lines as lines_src
 
-# A field separator: a comma followed by an even number of double quotes up
-# to the end of the record, that is, a comma outside any quoted field.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+# The inside of a quoted field.  All repeats are possessive: Java then matches
+# fields of any length without recursion and without trying anything twice.
+_BODY = '(?:[^"]++|"")*+'
+
+# Valid UTF-8 sequences, each byte written as the character of that number.
+_VALID = "|".join([
+    r"[\x00-\x7F]",
+    r"[\xC2-\xDF][\x80-\xBF]",
+    r"\xE0[\xA0-\xBF][\x80-\xBF]",
+    r"[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}",
+    r"\xED[\x80-\x9F][\x80-\xBF]",
+    r"\xF0[\x90-\xBF][\x80-\xBF]{2}",
+    r"[\xF1-\xF3][\x80-\xBF]{3}",
+    r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
+])
+
+_CASE = "struct<record: bigint, before: boolean, after: boolean>"
+
+
+def replace_bad_bytes(text: Column) -> Column:
+    """``text`` with one U+FFFD for every byte outside valid UTF-8."""
+    chars = F.decode(text.cast("binary"), "ISO-8859-1")
+    mended = F.regexp_replace(chars, rf"\G((?:{_VALID})*+)[\x80-\xFF]", "$1ï¿½")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
+
+
+def _code(delimiter: str) -> str:
+    if len(delimiter) != 1 or delimiter == '"':
+        raise ValueError(f"a delimiter is one character other than a quote, not {delimiter!r}")
+    return f"\\x{{{ord(delimiter):x}}}"
+
+
+def _left_open(line: Column, delimiter: str) -> tuple[Column, Column]:
+    """Whether a quoted field is open after ``line``, if none was before it and
+    if one was."""
+    d = _code(delimiter)
+    fields = f'(?:(?:"{_BODY}"[^{d}]*+|(?!")[^{d}]*+){d})*+'
+    return (
+        line.contains('"') & line.rlike(f'^{fields}"{_BODY}\\z'),
+        ~line.contains('"') | line.rlike(f'^{_BODY}(?:"[^{d}]*+{d}{fields}"{_BODY})?+\\z'),
+    )
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, delimiter: str = ",", quoted: bool = True) -> Column:
     """Field texts of one CSV record, quotes removed, empty fields as ''."""
-    parts = F.split(record, SEPARATOR, -1)
-    return F.transform(parts, _unquote)
-
+    d = _code(delimiter)
+    plain = F.split(record, d, -1)
+    if not quoted:
+        return plain
+    found = F.regexp_extract_all(
+        F.concat(F.lit(delimiter), record), F.lit(f'{d}("{_BODY}"?+[^{d}]*+|[^{d}]*+)'), F.lit(1)
+    )
 
-def records(spark: SparkSession, root: str) -> DataFrame:
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_extract(field, f'^"({_BODY})', 1)
+        rest = F.substring(field, F.length(inner) + 3, F.length(field))
+        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+
+    return F.when(record.contains('"'), F.transform(found, unquote)).otherwise(plain)
+
+
+def _open_after(if_closed: np.ndarray, if_open: np.ndarray) -> np.ndarray:
+    """Whether a field is open after each of a run of lines (or blocks), if none
+    was open before the run (row 0) and if one was (row 1).
+
+    A line settles the state, keeps it or turns it round.  The state is that of
+    the last line that settled it, turned as often as lines since then say.
+    """
+    turned = np.logical_xor.accumulate(if_closed & ~if_open)
+    settled = np.maximum.accumulate(np.where(if_closed == if_open, np.arange(len(if_open)), -1))
+    value = (if_closed ^ turned)[settled]
+    return np.stack([np.where(settled >= 0, value, start) ^ turned for start in (False, True)])
+
+
+def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines and records of each block, for both ways it can begin."""
+    block, state, at, records = None, [], 0, []
+    for batch in batches:
+        keys = list(zip(batch.column("path").to_pylist(), batch.column("block").to_pylist()))
+        if_closed, if_open = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("if_closed", "if_open"))
+        cuts = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]] + [len(keys)]
+        for a, b in zip(cuts, cuts[1:]):
+            if keys[a] != block:
+                block, state, at, records = keys[a], [False, True], 0, [0, 0]
+            ends, cases = _open_after(if_closed[a:b], if_open[a:b]), []
+            for k in range(2):
+                after = ends[int(state[k])]
+                before = np.append(state[k], after[:-1])
+                number = records[k] + np.cumsum(~before)
+                cases.append(pa.StructArray.from_arrays([pa.array(number), pa.array(before), pa.array(after)], ["record", "before", "after"]))
+                state[k], records[k] = bool(after[-1]), int(number[-1])
+            part = batch.slice(a, b - a).drop_columns(["if_closed", "if_open"])
+            lines = pa.array(np.arange(at, at + b - a))
+            at += b - a
+            yield pa.RecordBatch.from_arrays([*part.columns, lines, *cases], [*part.schema.names, "at", "closed", "open"])
+
+
+def _place_blocks(blocks: pa.Table) -> pa.Table:
+    """How each block of one file begins, and the records before it."""
+    blocks = blocks.sort_by("block")
+    ends = _open_after(*(blocks.column(c).to_numpy() for c in ("if_closed", "if_open")))[0]
+    begins = np.append(False, ends[:-1])
+    count = np.where(begins, blocks.column("n_open").to_numpy(), blocks.column("n_closed").to_numpy())
+    return pa.table({
+        "path": blocks.column("path"), "block": blocks.column("block"),
+        "begins_open": begins, "earlier": np.append(0, np.cumsum(count)[:-1]),
+    })
+
+
+def records(
+    spark: SparkSession, root: str, delimiter: str = ",", quoted: bool = True, line_end: str = "\n", glob: str | None = None
+) -> DataFrame:
     """Every CSV record below ``root``: ``path``, ``record_no`` (0 = header),
-    ``text``, ``fields``, ``modified`` and ``size``."""
-    raw = lines_src.raw_lines(spark, root).withColumn("line", F.make_valid_utf8("line"))
-    return records_of_lines(raw)
-
-
-def records_of_lines(raw: DataFrame) -> DataFrame:
-    """Frame records from ``raw_lines``-shaped input (see module notes)."""
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    with_q = raw.withColumn("_q", (quotes % 2).cast("int"))
-    # Running counts within the block: quote parity so far, and how many lines
-    # would start a record if the block began outside (even) or inside (odd) quotes.
-    before = (F.col("_qs") - F.col("_q")) % 2
-    numbered = lines_src.numbered(with_q, {"_qs": F.sum("_q")})
-    numbered = numbered.withColumn("_before", before)
-    w = Window.partitionBy("path", "block").orderBy("_mono").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    numbered = numbered.withColumns(
-        {
-            "_se": F.sum(F.when(F.col("_before") == 0, 1).otherwise(0)).over(w),
-            "_so": F.sum(F.when(F.col("_before") == 1, 1).otherwise(0)).over(w),
-        }
-    )
-    blocks = numbered.groupBy("path", "block").agg(
-        (F.max("_qs") % 2).alias("_bq"), F.max("_se").alias("_bse"), F.max("_so").alias("_bso")
-    )
-    prior = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_par", F.coalesce(F.sum("_bq").over(prior), F.lit(0)) % 2)
-    blocks = blocks.withColumn("_starts", F.when(F.col("_par") == 0, F.col("_bse")).otherwise(F.col("_bso")))
-    blocks = blocks.withColumn("_soff", F.coalesce(F.sum("_starts").over(prior), F.lit(0)))
-    framed = numbered.join(blocks.select("path", "block", "_par", "_soff"), ["path", "block"])
-    inside = (F.col("_par") + F.col("_before")) % 2
-    starts_here = F.when(F.col("_par") == 0, F.col("_se")).otherwise(F.col("_so"))
-    framed = framed.select(
-        "path",
-        "modified",
-        "size",
-        "line_no",
-        "line",
-        (F.col("_soff") + starts_here - 1).cast("bigint").alias("record_no"),
-        (inside == 0).alias("_start"),
-        (((inside + F.col("_q")) % 2) == 0).alias("_closed"),
+    ``text``, ``fields``, ``modified`` and ``size``.
+
+    ``glob`` limits the files by name.  With ``quoted`` off, quotes are ordinary
+    characters.  The files are read once: the numbered lines are kept in the
+    shared work folder.
+    """
+    lines = lines_src.raw_lines(spark, root, line_end, glob).withColumn("line", replace_bad_bytes(F.col("line")))
+    if_closed, if_open = _left_open(F.col("line"), delimiter) if quoted else (F.lit(False), F.lit(False))
+    kept = f"{workspace.new_run_dir(spark, 'csv')}/lines"
+    lines.withColumns({"if_closed": if_closed, "if_open": if_open}).mapInArrow(
+        _number_blocks,
+        "path string, block bigint, modified timestamp_ntz, size bigint, line string, "
+        f"at bigint, closed {_CASE}, open {_CASE}",
+    ).write.parquet(kept)
+    lines = spark.read.parquet(kept)
+    blocks = (
+        lines.groupBy("path", "block")
+        .agg(F.max_by("closed", "at").alias("c"), F.max_by("open", "at").alias("o"))
+        .select("path", "block", F.col("c.after").alias("if_closed"), F.col("o.after").alias("if_open"),
+                F.col("c.record").alias("n_closed"), F.col("o.record").alias("n_open"))
+        .groupBy("path").applyInArrow(_place_blocks, "path string, block bigint, begins_open boolean, earlier bigint")
     )
-    single = framed.where(F.col("_start") & F.col("_closed")).select(
-        "path", "record_no", F.col("line").alias("text"), "modified", "size"
+    case = F.when(F.col("begins_open"), F.col("open")).otherwise(F.col("closed"))
+    framed = lines.join(blocks, ["path", "block"]).withColumn("case", case).select(
+        "path", (F.col("earlier") + F.col("case.record") - 1).alias("record_no"), "modified", "size",
+        "block", "at", "line", (F.col("case.before") | F.col("case.after")).alias("spans"),
     )
-    multi = (
-        framed.where(~(F.col("_start") & F.col("_closed")))
-        .groupBy("path", "record_no")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
-            F.first("modified").alias("modified"),
-            F.first("size").alias("size"),
-        )
-        .select(
-            "path",
-            "record_no",
-            F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"),
-            "modified",
-            "size",
-        )
+    whole = framed.filter(~F.col("spans")).select("path", "record_no", F.col("line").alias("text"), "modified", "size")
+    parts = F.array_sort(F.collect_list(F.struct("block", "at", "line")))
+    joined = framed.filter("spans").groupBy("path", "record_no").agg(
+        F.array_join(F.transform(parts, lambda p: p["line"]), line_end).alias("text"),
+        F.first("modified").alias("modified"), F.first("size").alias("size"),
     )
-    recs = single.unionByName(multi).withColumn("text", F.regexp_replace("text", "\r$", ""))
-    return recs.withColumn("fields", split_fields(F.col("text")))
+    found = whole.unionByName(joined)
+    if line_end == "\n":
+        found = found.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    return found.withColumn("fields", split_fields(F.col("text"), delimiter, quoted))
 
 
 def with_header(recs: DataFrame) -> DataFrame:

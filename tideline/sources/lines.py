@@ -1,15 +1,8 @@
-"""Lines of landed text files with exact line numbers.
-
-Files are read with Spark's text reader, so large plain files split into
-blocks read by many tasks (compressed files are read whole).  A line's number
-within its file is its position within its block plus the line counts of the
-file's earlier blocks: a window per (file, block), whose size is bounded by
-the block size, and a small per-block table.
-"""
+"""Lines of landed text files with the file and block that each comes from."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import workspace
@@ -21,18 +14,15 @@ def utc_wall_clock(ts: Column, spark: SparkSession) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
-def raw_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file below ``root``: ``path`` (relative to root),
-    ``block``, ``modified`` (UTC), ``size`` (bytes on storage), ``line`` (raw
-    text, invalid bytes untouched) and ``_mono``, the reading order."""
+def raw_lines(spark: SparkSession, root: str, line_end: str = "\n", glob: str | None = None) -> DataFrame:
+    """Every line of every file below ``root`` (only those whose names match
+    ``glob``, if given): ``path`` (relative to root), ``block``, ``modified``
+    (UTC), ``size`` (bytes on storage) and ``line`` (invalid bytes untouched)."""
+    reader = spark.read.option("lineSep", line_end).option("recursiveFileLookup", "true")
+    if glob is not None:
+        reader = reader.option("pathGlobFilter", glob)
     base = workspace.qualified(spark, root).rstrip("/") + "/"
-    df = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-        .select("value", "_metadata")
-    )
-    return lines_of(df, base, spark)
+    return lines_of(reader.text(root).select("value", "_metadata"), base, spark)
 
 
 def lines_of(df: DataFrame, base: str, spark: SparkSession) -> DataFrame:
@@ -45,27 +35,4 @@ def lines_of(df: DataFrame, base: str, spark: SparkSession) -> DataFrame:
         utc_wall_clock(F.col("_metadata.file_modification_time"), spark).alias("modified"),
         F.col("_metadata.file_size").alias("size"),
         F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-
-
-def numbered(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Add ``line_no`` (from 1 within each file) to ``raw_lines`` output.
-
-    ``extra`` holds running expressions to evaluate in the same per-block
-    window (ordered by reading order); their per-block totals are exposed as
-    ``_blk_<name>`` for callers that carry state across blocks.
-    """
-    w = Window.partitionBy("path", "block").orderBy("_mono")
-    cols = {"_ln": F.row_number().over(w)}
-    for name, expr in (extra or {}).items():
-        cols[name] = expr.over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = lines.withColumns(cols)
-    per_block = within.groupBy("path", "block").agg(
-        F.max("_ln").alias("_blk_n"), *[F.max(n).alias(f"_blk_{n}") for n in (extra or {})]
-    )
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.withColumn("_off", F.coalesce(F.sum("_blk_n").over(before), F.lit(0)))
-    return within.join(per_block, ["path", "block"]).withColumn(
-        "line_no", (F.col("_off") + F.col("_ln")).cast("bigint")
     )
