@@ -198,3 +198,48 @@ def test_purge_deletes_only_listed_prefix(spark):
     assert out["emp/a.csv"] == (3, True)
     assert os.path.exists(os.path.join(stage, "other/f.csv"))
     assert not os.path.exists(os.path.join(stage, "emp/a.csv"))
+
+
+def test_table_gains_columns_from_good_files_only(spark):
+    # Made-up rosters; the second holds a bad date, the fourth a missing id.
+    day = dt.timedelta(days=1)
+    stage = write_stage([
+        ("z.csv", T0, b"ID,name\n1,a\n2,null\n"),
+        ("b.csv", T0 + day, b"id,bonus,hired_on\n3,x,2023-02-30\n"),
+        ("a.csv", T0 + 2 * day, b"Dept,id,HIRED_ON,path\nops,4,2023-02-28,p\nfin,5\n"),
+        ("c.csv", T0 + 3 * day, b"id,extra\n,x\n"),
+        ("d.csv", T0 + 4 * day, b"title,id\n"),
+        ("e.csv", T0 + 5 * day, b""),
+        ("f.csv", T0 + 6 * day, b"name,id\nb,-6\n"),
+    ])
+    path = workspace.new_run_dir(spark, "roster-test") + "/roster"
+    got = [tuple(r) for r in landed.load_evolving(spark, stage, path).collect()]
+    two, five = ["id", "name"], ["id", "name", "dept", "hired_on", "path"]
+    assert got == [
+        ("z.csv", "loaded", 2, [], two),
+        ("b.csv", "failed", 0, [], two),
+        ("a.csv", "loaded", 2, five[2:], five),
+        ("c.csv", "failed", 0, [], five),
+        ("d.csv", "loaded", 0, ["title"], [*five, "title"]),
+        ("e.csv", "loaded", 0, [], [*five, "title"]),
+        ("f.csv", "loaded", 1, [], [*five, "title"]),
+    ]
+    table = spark.read.option("mergeSchema", True).parquet(path).select(*five, "title").orderBy("id")
+    assert [tuple(r) for r in table.collect()] == [
+        (-6, "b", None, None, None, None), (1, "a", None, None, None, None), (2, None, None, None, None, None),
+        (4, None, "ops", dt.date(2023, 2, 28), "p", None), (5, None, "fin", None, None, None),
+    ]
+
+
+def test_schema_evolution_keeps_all_rows(spark, odd_stage):
+    table = landed.emp_schema_evolution(spark, odd_stage)
+    assert table.columns == ["id", "name", "dept"]
+    assert table.count() == 3 + 2 + 5 + 1
+
+
+def test_format_texts():
+    from tideline.plans.manifest import format_options
+
+    assert format_options("(type = 'CSV', field_delimiter = '|' null_if = ('null', ')') empty_field_as_null = true)") == {
+        "type": "CSV", "field_delimiter": "|", "null_if": ["null", ")"], "empty_field_as_null": "true",
+    }
