@@ -49,7 +49,7 @@ def _hier(spark, rows):
     reached = st.where(F.col("status") == hierarchy.REACHED)
     labels = df.select(F.col("employee_id").alias("node"), F.col("employee_name").alias("label"))
     paths = hierarchy.root_paths(reached, labels, work)
-    sizes = hierarchy.subtree_sizes(paths, reached.select("node", "level"))
+    sizes = hierarchy.subtree_sizes(reached, work)
     return st, paths, sizes
 
 

@@ -13,8 +13,6 @@ resolve in the next round.  So cycles cost one extra round, not log2(n).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +21,6 @@ ORPHAN = "orphan"
 CYCLE = "cycle"
 
 
-def _rounds_for(n: int) -> int:
-    return max(1, math.ceil(math.log2(max(n, 2)))) + 2
-
-
 class _Rounds:
     """Writes each round's state to its own folder below ``workdir``."""
 
@@ -50,7 +44,6 @@ def resolve(nodes: DataFrame, node: str, parent: str, workdir: str) -> DataFrame
     """
     rounds = _Rounds(workdir, "resolve")
     base = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
-    n = base.count()
     state = rounds.save(base.select(
         "node",
         "parent",
@@ -60,9 +53,7 @@ def resolve(nodes: DataFrame, node: str, parent: str, workdir: str) -> DataFrame
         F.when(F.col("parent").isNull(), F.lit(1)).alias("level"),
     ))
     still_open = state.where(F.col("status").isNull()).count()
-    for _ in range(_rounds_for(n)):
-        if still_open == 0:
-            break
+    while still_open:
         open_ = state.where(F.col("status").isNull()).alias("a")
         done = state.where(F.col("status").isNotNull())
         look = state.select(
@@ -101,61 +92,59 @@ def resolve(nodes: DataFrame, node: str, parent: str, workdir: str) -> DataFrame
     )
 
 
+def _open(state: DataFrame, before: int | None) -> int:
+    """Nodes that still have a pointer to follow.  Each round settles the topmost
+    of them, so a round without progress means that the nodes aren't a forest."""
+    now = state.where(F.col("up").isNotNull()).count()
+    if now and now == before:
+        raise ValueError("some nodes have no top node: pass only nodes that resolve() found to be reached")
+    return now
+
+
 def root_paths(reached: DataFrame, labels: DataFrame, workdir: str, sep: str = ">") -> DataFrame:
     """Paths of labels from the top node down to each reached node.
 
     ``reached`` has ``(node, parent, level)`` of reached nodes and ``labels``
     ``(node, label)``.  A NULL label makes its path and every path below it
-    NULL.  Returns ``(node, path, ancestors)`` where ``ancestors`` lists the
-    node ids from the top down to the node itself.
+    NULL.  Returns ``(node, path)``.
     """
     rounds = _Rounds(workdir, "paths")
-    max_level = reached.agg(F.max("level")).first()[0] or 1
     state = rounds.save(
-        reached.join(labels, "node", "left").select(
-            "node",
-            F.col("parent").alias("up"),
-            F.col("label").alias("seg"),
-            F.array(F.col("node")).alias("ids"),
-        )
+        reached.join(labels, "node", "left").select("node", F.col("parent").alias("up"), F.col("label").alias("path"))
     )
-    for _ in range(_rounds_for(max_level)):
-        open_ = state.where(F.col("up").isNotNull()).alias("a")
-        if open_.isEmpty():
-            break
-        done = state.where(F.col("up").isNull())
-        look = state.select(
-            F.col("node").alias("b_node"),
-            F.col("up").alias("b_up"),
-            F.col("seg").alias("b_seg"),
-            F.col("ids").alias("b_ids"),
-        )
-        step = open_.join(look, F.col("a.up") == F.col("b_node"), "inner").select(
-            "node",
-            F.col("b_up").alias("up"),
-            F.concat(F.col("b_seg"), F.lit(sep), F.col("seg")).alias("seg"),
-            F.concat(F.col("b_ids"), F.col("ids")).alias("ids"),
+    left = _open(state, None)
+    while left:
+        look = state.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("path").alias("above"))
+        step = state.where(F.col("up").isNotNull()).join(look, "up").select(
+            "node", F.col("next").alias("up"), F.concat("above", F.lit(sep), "path").alias("path")
         )
-        state = rounds.save(done.unionByName(step))
-    return state.select("node", F.col("seg").alias("path"), F.col("ids").alias("ancestors"))
+        state = rounds.save(state.where(F.col("up").isNull()).unionByName(step))
+        left = _open(state, left)
+    return state.select("node", "path")
 
 
-def subtree_sizes(paths: DataFrame, levels: DataFrame) -> DataFrame:
+def subtree_sizes(reached: DataFrame, workdir: str) -> DataFrame:
     """Descendant count and subtree depth of every reached node.
 
-    ``paths`` has ``(node, ancestors)`` and ``levels`` ``(node, level)``.
-    Each node credits every proper ancestor once, so the work is the sum of
-    all depths; the credits are pre-aggregated before the shuffle.
+    ``reached`` has ``(node, parent, level)``.  A node's count within 2d levels
+    is its count within d, plus the counts within d of the nodes exactly d below
+    it.  So the distance doubles each round, with one row per node throughout.
     """
-    credits = paths.join(levels, "node").select(
-        F.explode(F.slice(F.col("ancestors"), 1, F.size("ancestors") - 1)).alias("node"),
-        F.col("level").alias("below_level"),
-    )
-    agg = credits.groupBy("node").agg(
-        F.count(F.lit(1)).alias("descendants"), F.max("below_level").alias("deepest")
-    )
-    return levels.join(agg, "node", "left").select(
-        "node",
-        F.coalesce(F.col("descendants"), F.lit(0)).cast("bigint").alias("descendants"),
-        F.coalesce(F.col("deepest") - F.col("level"), F.lit(0)).cast("int").alias("depth"),
+    rounds = _Rounds(workdir, "sizes")
+    state = rounds.save(reached.select(
+        "node", F.col("parent").alias("up"), "level", F.lit(1).cast("bigint").alias("n"), F.col("level").alias("deepest")
+    ))
+    left = _open(state, None)
+    while left:
+        below = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("node")).agg(
+            F.sum("n").alias("more"), F.max("deepest").alias("deeper")
+        )
+        look = state.where(F.col("up").isNotNull()).select(F.col("node").alias("up"), F.col("up").alias("next"))
+        state = rounds.save(state.join(below, "node", "left").join(look, "up", "left").select(
+            "node", F.col("next").alias("up"), "level",
+            (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"), F.greatest("deepest", "deeper").alias("deepest"),
+        ))
+        left = _open(state, left)
+    return state.select(
+        "node", (F.col("n") - 1).alias("descendants"), (F.col("deepest") - F.col("level")).cast("int").alias("depth")
     )

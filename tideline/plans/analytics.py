@@ -186,9 +186,7 @@ def staff_subtree_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     run = workspace.new_run_dir(spark, "staff_subtree_sizes")
     staff = read_source(spark, source_dir, "staff")
     reached = _staff_status(staff, run).where(F.col("status") == hierarchy.REACHED)
-    labels = staff.select(F.col("employee_id").alias("node"), F.lit("").alias("label"))
-    paths = hierarchy.root_paths(reached, labels, run)
-    sizes = hierarchy.subtree_sizes(paths, reached.select("node", "level"))
+    sizes = hierarchy.subtree_sizes(reached, run)
     return sizes.select(F.col("node").alias("employee_id"), "descendants", "depth")
 
 

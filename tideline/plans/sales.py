@@ -76,9 +76,6 @@ FEEDS = {
     "us": {"country": "US", "region": "NA", "currency": "USD", "rate": "usd2usd", "contact": "phone"},
 }
 
-# Largest rate table joined by broadcast; beyond it the join shuffles.
-RATE_BROADCAST_ROWS = 1_000_000
-
 CURATED_COLUMNS = [
     "sales_order_key", "order_id", "order_dt", "customer_name", "mobile_key", "country",
     "region", "order_quantity", "local_currency", "local_unit_price", "promotion_code",
@@ -402,13 +399,6 @@ def usd(amount: Column, rate: Column) -> Column:
     return F.when(rate != 0, q).try_cast("decimal(23,8)")
 
 
-def rates_side(rates: DataFrame) -> DataFrame:
-    """The rate table for the order-date join, broadcast when its size allows."""
-    if rates.count() <= RATE_BROADCAST_ROWS:
-        return F.broadcast(rates)
-    return rates
-
-
 def curate_feed(orders: DataFrame, rates: DataFrame, feed: str) -> DataFrame:
     """Paid, delivered orders of one feed with the rate of the exact order date."""
     cfg = FEEDS[feed]
@@ -443,8 +433,7 @@ def curate_feed(orders: DataFrame, rates: DataFrame, feed: str) -> DataFrame:
 
 def curate(india: DataFrame, us: DataFrame, rates: DataFrame) -> DataFrame:
     """The curated table: both feeds under one schema, in USD, nothing de-duplicated."""
-    side = rates_side(rates)
-    return curate_feed(india, side, "india").unionByName(curate_feed(us, side, "us"))
+    return curate_feed(india, rates, "india").unionByName(curate_feed(us, rates, "us"))
 
 
 def latest_per_order(loaded: DataFrame) -> DataFrame:
