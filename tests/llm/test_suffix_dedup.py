@@ -45,3 +45,21 @@ def test_no_rows_and_null_keys(spark):
     got = suffix_dedup.cut_repeats(docs).collect()
     assert sorted((r.n_bytes, r.n_removed) for r in got) == [(0, 0), (399, 0), (500, 500)]
     assert suffix_dedup.cut_repeats(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("slice_bytes", [300, 10**6])
+def test_passages_by_number_of_words(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(suffix_dedup.slices, "__defaults__", (slice_bytes,))
+    rng = random.Random(5)
+    common = [[f"c{i}é{k}" for k in range(n)] for i, n in enumerate([4, 6, 7, 8, 15, 40])]
+    texts = [None, "", "a " * 30, "b " * 7, "b " * 6]
+    for i in range(80):
+        parts = [rng.choice(common) if rng.random() < 0.4 else [f"own{i}x{k}" for k in range(rng.randrange(9))] for _ in range(rng.randrange(7))]
+        texts.append(rng.choice([" ", "\n ", "  "]).join(w for p in parts for w in p))
+    texts += texts[10:12]
+    found = [(t or "").split() for t in texts]
+    count = Counter(tuple(w[i : i + 7]) for w in found for i in range(len(w) - 6))
+    kept = [[x for k, x in enumerate(w) if not any(count[tuple(w[i : i + 7])] > 1 for i in range(max(k - 6, 0), min(k, len(w) - 7) + 1))] for w in found]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = suffix_dedup.cut_repeats(docs, n_words=7).orderBy("doc_id").collect()
+    assert [bytes(r.kept).decode().split() for r in got] == kept

@@ -14,6 +14,10 @@ machine, so the places that can match are brought together first:
     a hash has more runs than a shard takes, their stretches are counted by
     their own hashes instead, which Spark can spread over many tasks.
 
+Passages can also count by their words.  Their sequences of words are found in
+the same way: filed under the smallest hash of shorter sequences in them, and
+only those are hashed whole whose file holds more than one place.
+
 Covered bytes are cut out, judged on the texts as they were.
 """
 
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 from tideline import workspace
 from tideline.llm.key_filter import with_keys
 from tideline.llm.suffix_array import repeated
-from tideline.llm.words import prefix_sums, slices, stretch_hashes, utf8
+from tideline.llm.words import mix, powers, prefix_sums, slices, stretch_hashes, utf8, words
 from tideline.sources.tables import read_source
 
 LENGTH = 400
@@ -37,6 +41,8 @@ GRAM = 100
 SLICE = 1_000_000
 ARRAY_BYTES = 2_000_000  # about the size of one suffix array
 RUNS_PER_HASH = 10_000  # more than these are counted stretch by stretch
+_BASE = 0xA0761D6478BD642F
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -145,7 +151,7 @@ def _compare_by_count(pieces: DataFrame, length: int) -> DataFrame:
     return stretches.join(many, "value", "left_semi").select("t1", "t2", "start", (F.col("start") + length).alias("end"))
 
 
-def _repeated_spans(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, gram: int, n_words: int | None) -> DataFrame:
     """(t1, t2, spans) for each text with a repeated passage."""
     spark = texts.sparkSession
     root = workspace.new_run_dir(spark, "runs")
@@ -172,14 +178,77 @@ def _repeated_spans(texts: DataFrame, length: int, gram: int) -> DataFrame:
     pieces = spark.read.parquet(f"{root}/pieces")
     parts = _compare_in_shards(pieces.filter(F.col("runs") <= RUNS_PER_HASH), length)
     parts = parts.unionByName(_compare_by_count(pieces.filter(F.col("runs") > RUNS_PER_HASH), length))
+    if n_words:
+        parts = parts.unionByName(_repeated_sequences(texts, n_words))
     return whole.unionByName(parts).distinct().groupBy("t1", "t2").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+class _Sequences:
+    """All sequences of ``n`` words in a slice of texts."""
+
+    def __init__(self, texts: pa.Array, n: int):
+        found, (_, at) = words(texts), utf8(texts)
+        count, short = len(found.hash), n // 2 + 1
+        self.sums = np.zeros(count + 1, np.uint64)
+        np.cumsum(found.hash * powers(_BASE, count), out=self.sums[1:])
+        first = np.arange(max(count - n + 1, 0))
+        first = first[found.row[first] == found.row[first + n - 1]]
+        self.row, self.hash = found.row[first], self._hashes(first, n)
+        self.start, self.end = found.start[first] - at[self.row], found.end[first + n - 1] - at[self.row]
+        # What each sequence is filed under, and all places of these hashes.
+        part = np.arange(max(count - short + 1, 0))
+        parts = self._hashes(part, short)
+        self.filed = _least(parts, n - short + 1)[first] if len(first) else parts[:0]
+        place = np.flatnonzero(np.isin(parts, self.filed) & (found.row[part] == found.row[part + short - 1]))
+        self.place_row, self.place_filed = found.row[place], parts[place]
+
+    def _hashes(self, first: np.ndarray, n: int) -> np.ndarray:
+        return mix((self.sums[first + n] - self.sums[first]) * powers(_INVERSE, len(self.sums))[first])
+
+
+def _repeated_sequences(texts: DataFrame, n: int) -> DataFrame:
+    """(t1, t2, start, end) of every sequence of ``n`` words that repeats."""
+    spark = texts.sparkSession
+    root = workspace.new_run_dir(spark, "sequences")
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = _Sequences(part.column("text"), n)
+                own = part.select(["t1", "t2"]).take(pa.array(found.place_row))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found.place_filed.view(np.int64))], ["t1", "t2", "filed"])
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found, wanted = _Sequences(part.column("text"), n), part.column("wanted")
+                hit = np.flatnonzero(np.isin(found.filed, wanted.flatten().to_numpy().view(np.uint64)))
+                own = part.select(["t1", "t2"]).take(pa.array(found.row[hit]))
+                values = [found.start[hit], found.end[hit], found.hash[hit].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*own.columns, *map(pa.array, values)], ["t1", "t2", "start", "end", "value"])
+
+    texts.mapInArrow(places, "t1 bigint, t2 int, filed bigint").write.parquet(f"{root}/places")
+    found = spark.read.parquet(f"{root}/places")
+    many = found.groupBy("filed").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("filed")
+    wanted = found.join(many, "filed", "left_semi").groupBy("t1", "t2").agg(F.collect_set("filed").alias("wanted"))
+    wanted.write.parquet(f"{root}/wanted")
+    wanted = spark.read.parquet(f"{root}/wanted")
+    with_keys(texts, wanted, "t1").join(wanted, ["t1", "t2"]).mapInArrow(
+        sequences, "t1 bigint, t2 int, start bigint, end bigint, value bigint"
+    ).write.parquet(f"{root}/sequences")
+    found = spark.read.parquet(f"{root}/sequences")
+    many = found.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("value")
+    return found.join(many, "value", "left_semi").select("t1", "t2", "start", "end")
+
+
 def cut_repeats(
-    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, text: str = "text"
+    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, text: str = "text", n_words: int | None = None
 ) -> DataFrame:
     """Cut every byte that a repeated passage of ``length`` bytes covers.
 
+    With ``n_words``, passages of at least so many words are cut too, however
+    short the words are; white space between them doesn't matter.
+
     All columns stay.  Added are ``kept`` (the remaining bytes), ``n_bytes``,
     ``n_removed`` and ``n_spans``, the number of separate cuts; they replace
     columns of those names.  A null text is empty.  Repeated rows repeat each
@@ -188,7 +257,7 @@ def cut_repeats(
     columns = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
     full = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(full.alias("text")).select("text", F.xxhash64("text").alias("t1"), F.hash("text").alias("t2"))
-    found = _repeated_spans(texts, length, gram)
+    found = _repeated_spans(texts, length, gram, n_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
