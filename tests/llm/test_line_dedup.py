@@ -13,16 +13,25 @@ def one_edit(a, b):
 
 
 def plain(rows):
-    seen, out = [], {}
+    seen, short, out = [], set(), {}
     for key, text in sorted(rows):
-        kept = []
-        for line in (text or "").split("\n"):
-            found = re.findall("[^\x20\x09-\x0d]+", line)
-            if len(found) < 6 or not any(one_edit(found, s) for s in seen):
-                kept.append(line)
+        lines, gone, run = (text or "").split("\n"), set(), []
+        for k, line in enumerate([*lines, None]):
+            found = re.findall("[^\x20\x09-\x0d]+", line or "")
+            if line is not None and not found:
+                continue
             if len(found) >= 6:
+                repeats = sure = any(one_edit(found, s) for s in seen)
                 seen.append(found)
-        out[key] = None if text is None else "\n".join(kept)
+            else:
+                repeats, sure = tuple(found) in short, len(" ".join(found)) >= 30
+                short |= {tuple(found)} if found else set()
+            if repeats:
+                run.append((k, sure))
+            else:
+                gone |= {k for k, _ in run} if any(s for _, s in run) else set()
+                run = []
+        out[key] = None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
     return out
 
 
@@ -44,7 +53,7 @@ def test_same_lines_as_comparing_all(spark):
                 line.append(line.pop(at))
             lines.append(rng.choice([" ", "  "]).join(line))
     rng.shuffle(lines)
-    rows = [(i * 3, "\n".join(rng.choices([*lines, "", " short line"], k=rng.randrange(6)))) for i in range(120)]
+    rows = [(i * 3, "\n".join(rng.choices([*lines, "", " short line", "quite widespread abbreviations everywhere", "brief"], k=rng.randrange(6)))) for i in range(120)]
     rows += [(1000, None), (1001, ""), (1002, "\n\n"), (1003, "a " * 5000), (1004, "b " + "a " * 4999)]
     docs = spark.createDataFrame([(*r, "x", 7) for r in rows], "doc_id long, text string, whole string, n_lines int").repartition(4)
     got = drop_repeated_lines(docs).collect()
@@ -58,3 +67,18 @@ def test_repeated_rows_and_null_keys(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in drop_repeated_lines(docs).collect())
     assert got == [(0, 0), (1, 1), (1, 1), (1, 1), (2, 1)]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines(spark):
+    wide, long = "Released under the MIT License.", "one two three four five six"
+    texts = [
+        f"{wide}\nBy hand.\nThe end.\n{long}\nNotes\n版权所有未经许可不得转载本文内容",
+        f"own\n{wide}\nThe own line",
+        f"By hand.\n\nThe end.\n{long}\nown too\nNotes",
+        "By hand.\nThe end.",
+        "版权所有未经许可不得转载本文内容\n本文",
+        "本文",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert got == [texts[0], "own\nThe own line", "\nown too\nNotes", texts[3], "本文", "本文"]

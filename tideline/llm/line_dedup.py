@@ -10,6 +10,9 @@ variants are made only for lines that share their first or last half with
 another line, as any two lines one edit apart do, and once for equal lines.
 All steps are minima per hash and joins, so a line that half of the corpus
 holds needs no group of its own.
+
+Short lines repeat by chance too, so they only go as exact repeats, and only if
+they are wide or stand among repeated lines of which one goes anyway.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import workspace
@@ -26,15 +29,21 @@ from tideline.llm.key_filter import with_keys
 from tideline.llm.words import mix, powers, slices, utf8, words
 from tideline.sources.tables import read_source
 
-LEAST_WORDS = 6  # shorter lines repeat by chance and are never removed
+LEAST_WORDS = 6  # shorter lines are short
+LEAST_WIDTH = 30  # of a short line that is removed wherever it stands; about six words
+# Characters by their first byte in UTF-8. Chinese and Japanese ones count three
+# times, as about half a word each.
+_WIDTH = np.ones(256, np.int64)
+_WIDTH[0x80:0xC0] = 0
+_WIDTH[0xE3:0xEA] = 3
 _BASE = 0xA0761D6478BD642F
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
 class _Lines:
-    """The lines of a slice of texts with at least ``LEAST_WORDS`` words."""
+    """The lines of a slice of texts with at least ``least`` words."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, least: int = LEAST_WORDS):
         found, (data, at) = words(texts), utf8(texts)
         breaks = np.flatnonzero(data == 10)
         line = np.searchsorted(breaks, found.start)  # line ends before each word
@@ -42,12 +51,15 @@ class _Lines:
         new[1:] = (line[1:] != line[:-1]) | (found.row[1:] != found.row[:-1])
         first = np.flatnonzero(new)
         n = np.diff(np.append(first, len(line)))
-        first, self.n = first[n >= LEAST_WORDS], n[n >= LEAST_WORDS]
+        first, self.n = first[n >= least], n[n >= least]
         self.first, self.end, self.row = first, first + self.n, found.row[first]
         self.line = line[first] - np.searchsorted(breaks, at[self.row])
         self.sums = np.zeros(len(line) + 1, np.uint64)
         np.cumsum(found.hash * powers(_BASE, len(line)), out=self.sums[1:])
         self.back = powers(_INVERSE, len(line) + 2)
+        wide = np.append(0, np.cumsum(_WIDTH[data]))
+        wide = np.append(0, np.cumsum(wide[found.end] - wide[found.start] + 1))
+        self.width = wide[self.end] - wide[self.first] - 1  # with one blank between words
 
     def hash(self, a: np.ndarray, b: np.ndarray, tag: np.ndarray) -> np.ndarray:
         """Hashes of the word sequences [a, b), each with a number."""
@@ -80,13 +92,27 @@ def _find_lines(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = _Lines(part.column("text"))
+                found = _Lines(part.column("text"), least=1)
                 own = part.select(["doc_id", "t"]).take(pa.array(found.row))
-                four = pa.ListArray.from_arrays(pa.array(np.arange(len(found.n) + 1, dtype=np.int32) * 4), pa.array(found.halves()))
+                long = found.n >= LEAST_WORDS
+                four = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long * 4)).astype(np.int32)), pa.array(found.halves()[long.repeat(4)]))
                 whole = found.hash(found.first, found.end, found.n * 0)
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found.line), pa.array(whole), four], ["doc_id", "t", "line", "whole", "halves"])
+                nth = np.arange(len(found.row)) - np.searchsorted(found.row, found.row)
+                values = [found.line, nth, long | (found.width >= LEAST_WIDTH), whole]
+                yield pa.RecordBatch.from_arrays([*own.columns, *map(pa.array, values), four], ["doc_id", "t", "line", "nth", "sure", "whole", "halves"])
+
+    return docs.mapInArrow(run, "doc_id bigint, t bigint, line bigint, nth bigint, sure boolean, whole bigint, halves array<bigint>")
 
-    return docs.mapInArrow(run, "doc_id bigint, t bigint, line bigint, whole bigint, halves array<bigint>")
+
+def _with_neighbours(found: Column) -> Column:
+    """The numbers of the lines to remove, from the set of a text's repeated lines.
+
+    Repeated lines with nothing but blank lines between them form a run.  A run
+    goes as a whole if one of its lines is sure to go.
+    """
+    runs = F.transform(F.array_sort(found), lambda x, i: F.struct((x["nth"] - i).alias("run"), x["line"].alias("line"), x["sure"].alias("sure")))
+    sure = F.array_distinct(F.transform(F.filter(runs, lambda x: x["sure"]), lambda x: x["run"]))
+    return F.transform(F.filter(runs, lambda x: F.array_contains(sure, x["run"])), lambda x: x["line"])
 
 
 def _near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -128,8 +154,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """Remove every line that repeats an earlier one, exactly or but for one word.
 
     Earlier means a smaller key, then an earlier line.  Lines compare by their
-    words, so white space doesn't matter; lines of fewer than ``LEAST_WORDS``
-    words stay.  All columns and rows stay; ``text`` keeps the other lines, and
+    words, so white space doesn't matter.  Lines of fewer than ``LEAST_WORDS``
+    words must repeat exactly, and stay unless they are ``LEAST_WIDTH`` wide or in
+    a run of repeated lines with one that is removed anyway.  All columns and rows stay; ``text`` keeps the other lines, and
     ``n_lines`` and ``n_removed`` are added (or replaced).  A null text stays
     null and has no lines.  Null keys come first; rows with the same key and text
     are one document and don't repeat each other.
@@ -145,8 +172,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     first = lines.groupBy("whole").agg(F.min(F.struct("doc_id", "t", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     again = lines.join(first.filter("n > 1"), "whole").filter(F.struct("doc_id", "t", "line") > F.col("first"))
     near = lines.join(_near_repeats(lines, texts), "whole", "left_semi")
-    gone = again.select("doc_id", "t", "line").unionByName(near.select("doc_id", "t", "line"))
-    gone = gone.groupBy("doc_id", "t").agg(F.collect_set("line").alias("_gone")).select(F.col("doc_id").alias("_key"), F.col("t").alias("_t"), "_gone")
+    gone = again.select("doc_id", "t", "nth", "line", "sure").unionByName(near.select("doc_id", "t", "nth", "line", "sure"))
+    gone = gone.groupBy("doc_id", "t").agg(F.collect_set(F.struct("nth", "line", "sure")).alias("found")).filter(F.exists("found", lambda x: x["sure"]))
+    gone = gone.select(F.col("doc_id").alias("_key"), F.col("t").alias("_t"), _with_neighbours(F.col("found")).alias("_gone"))
 
     own = docs.select(*[F.col(f"`{c}`") for c in names])
     same = F.col(f"`{key}`").cast("bigint").eqNullSafe(F.col("_key")) & (F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit(""))) == F.col("_t"))
