@@ -49,7 +49,7 @@ def test_no_rows_and_null_keys(spark):
 
 @pytest.mark.parametrize("slice_bytes", [300, 10**6])
 def test_passages_by_number_of_words(spark, monkeypatch, slice_bytes):
-    monkeypatch.setattr(suffix_dedup.slices, "__defaults__", (slice_bytes,))
+    monkeypatch.setattr(suffix_dedup, "SLICE", slice_bytes)
     rng = random.Random(5)
     common = [[f"c{i}é{k}" for k in range(n)] for i, n in enumerate([4, 6, 7, 8, 15, 40])]
     texts = [None, "", "a " * 30, "b " * 7, "b " * 6]
