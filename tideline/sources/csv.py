@@ -1,18 +1,14 @@
 """CSV records of landed files, read by position with exact record numbers.
 
-Spark's CSV reader applies one header to every file and cannot number records
-within a file, so records are framed from text lines instead, on the cluster:
-
-1. the text reader splits plain files across tasks and decompresses gzip by
-   file extension.  Whether a quoted field is still open at the end of a line
-   depends on whether one was open at its start, and a block of a file begins
-   with either, so every block is numbered for both cases while it is read;
-2. a table with one row per block then says which case holds, and how many
-   records its file has before it.  Lines are never shuffled or sorted;
-3. only the few records that span lines are put together by a grouping.
+Spark's CSV reader finds the records, quoted line breaks included.  It fits all
+files to one schema, though, while landed files differ in their columns and some
+records are short or long.  So the reader is given a single column: it then
+returns the text of every record that has more, and this module splits the text
+into as many fields as there are, and numbers the records of each file.
 
 A quote opens a field only as the field's first character.  Each byte that
-isn't part of valid UTF-8 becomes one U+FFFD.  Record 0 is the header.
+isn't part of valid UTF-8 becomes one U+FFFD.  Record 0 is the header.  Blank
+lines hold no record.
 """
 
 from __future__ import annotations
@@ -25,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import workspace
-from tideline.sources import lines as lines_src
+from tideline.sources.lines import file_columns
 
 # The inside of a quoted field.  All repeats are possessive: Java then matches
 # fields of any length without recursion and without trying anything twice.
@@ -43,12 +39,11 @@ _VALID = "|".join([
     r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
 ])
 
-_CASE = "struct<record: bigint, before: boolean, after: boolean>"
-
 
-def replace_bad_bytes(text: Column) -> Column:
-    """``text`` with one U+FFFD for every byte outside valid UTF-8."""
-    chars = F.decode(text.cast("binary"), "ISO-8859-1")
+def text_of_bytes(chars: Column) -> Column:
+    """Text from its UTF-8 bytes, each given as the character of that number, with
+    one U+FFFD for every byte outside valid UTF-8."""
+    text = F.encode(chars, "ISO-8859-1").cast("string")
     mended = F.regexp_replace(chars, rf"\G((?:{_VALID})*+)[\x80-\xFF]", "$1ï¿½")
     return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
 
@@ -59,17 +54,6 @@ def _code(delimiter: str) -> str:
     return f"\\x{{{ord(delimiter):x}}}"
 
 
-def _left_open(line: Column, delimiter: str) -> tuple[Column, Column]:
-    """Whether a quoted field is open after ``line``, if none was before it and
-    if one was."""
-    d = _code(delimiter)
-    fields = f'(?:(?:"{_BODY}"[^{d}]*+|(?!")[^{d}]*+){d})*+'
-    return (
-        line.contains('"') & line.rlike(f'^{fields}"{_BODY}\\z'),
-        ~line.contains('"') | line.rlike(f'^{_BODY}(?:"[^{d}]*+{d}{fields}"{_BODY})?+\\z'),
-    )
-
-
 def split_fields(record: Column, delimiter: str = ",", quoted: bool = True) -> Column:
     """Field texts of one CSV record, quotes removed, empty fields as ''."""
     d = _code(delimiter)
@@ -88,52 +72,16 @@ def split_fields(record: Column, delimiter: str = ",", quoted: bool = True) -> C
     return F.when(record.contains('"'), F.transform(found, unquote)).otherwise(plain)
 
 
-def _open_after(if_closed: np.ndarray, if_open: np.ndarray) -> np.ndarray:
-    """Whether a field is open after each of a run of lines (or blocks), if none
-    was open before the run (row 0) and if one was (row 1).
-
-    A line settles the state, keeps it or turns it round.  The state is that of
-    the last line that settled it, turned as often as lines since then say.
-    """
-    turned = np.logical_xor.accumulate(if_closed & ~if_open)
-    settled = np.maximum.accumulate(np.where(if_closed == if_open, np.arange(len(if_open)), -1))
-    value = (if_closed ^ turned)[settled]
-    return np.stack([np.where(settled >= 0, value, start) ^ turned for start in (False, True)])
-
-
-def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the lines and records of each block, for both ways it can begin."""
-    block, state, at, records = None, [], 0, []
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the records of each file; the reader gives a file whole and in order."""
+    last, n = None, 0
     for batch in batches:
-        keys = list(zip(batch.column("path").to_pylist(), batch.column("block").to_pylist()))
-        if_closed, if_open = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("if_closed", "if_open"))
-        cuts = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]] + [len(keys)]
-        for a, b in zip(cuts, cuts[1:]):
-            if keys[a] != block:
-                block, state, at, records = keys[a], [False, True], 0, [0, 0]
-            ends, cases = _open_after(if_closed[a:b], if_open[a:b]), []
-            for k in range(2):
-                after = ends[int(state[k])]
-                before = np.append(state[k], after[:-1])
-                number = records[k] + np.cumsum(~before)
-                cases.append(pa.StructArray.from_arrays([pa.array(number), pa.array(before), pa.array(after)], ["record", "before", "after"]))
-                state[k], records[k] = bool(after[-1]), int(number[-1])
-            part = batch.slice(a, b - a).drop_columns(["if_closed", "if_open"])
-            lines = pa.array(np.arange(at, at + b - a))
-            at += b - a
-            yield pa.RecordBatch.from_arrays([*part.columns, lines, *cases], [*part.schema.names, "at", "closed", "open"])
-
-
-def _place_blocks(blocks: pa.Table) -> pa.Table:
-    """How each block of one file begins, and the records before it."""
-    blocks = blocks.sort_by("block")
-    ends = _open_after(*(blocks.column(c).to_numpy() for c in ("if_closed", "if_open")))[0]
-    begins = np.append(False, ends[:-1])
-    count = np.where(begins, blocks.column("n_open").to_numpy(), blocks.column("n_closed").to_numpy())
-    return pa.table({
-        "path": blocks.column("path"), "block": blocks.column("block"),
-        "begins_open": begins, "earlier": np.append(0, np.cumsum(count)[:-1]),
-    })
+        path = batch.column("path").to_pylist()
+        numbers = np.empty(len(path), np.int64)
+        for i, p in enumerate(path):
+            n = n + 1 if p == last else 0
+            numbers[i], last = n, p
+        yield batch.append_column("record_no", pa.array(numbers))
 
 
 def records(
@@ -143,40 +91,23 @@ def records(
     ``text``, ``fields``, ``modified`` and ``size``.
 
     ``glob`` limits the files by name.  With ``quoted`` off, quotes are ordinary
-    characters.  The files are read once: the numbered lines are kept in the
-    shared work folder.
+    characters.  A file is read by one task.
     """
-    lines = lines_src.raw_lines(spark, root, line_end, glob).withColumn("line", replace_bad_bytes(F.col("line")))
-    if_closed, if_open = _left_open(F.col("line"), delimiter) if quoted else (F.lit(False), F.lit(False))
-    kept = f"{workspace.new_run_dir(spark, 'csv')}/lines"
-    lines.withColumns({"if_closed": if_closed, "if_open": if_open}).mapInArrow(
-        _number_blocks,
-        "path string, block bigint, modified timestamp_ntz, size bigint, line string, "
-        f"at bigint, closed {_CASE}, open {_CASE}",
-    ).write.parquet(kept)
-    lines = spark.read.parquet(kept)
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.max_by("closed", "at").alias("c"), F.max_by("open", "at").alias("o"))
-        .select("path", "block", F.col("c.after").alias("if_closed"), F.col("o.after").alias("if_open"),
-                F.col("c.record").alias("n_closed"), F.col("o.record").alias("n_open"))
-        .groupBy("path").applyInArrow(_place_blocks, "path string, block bigint, begins_open boolean, earlier bigint")
-    )
-    case = F.when(F.col("begins_open"), F.col("open")).otherwise(F.col("closed"))
-    framed = lines.join(blocks, ["path", "block"]).withColumn("case", case).select(
-        "path", (F.col("earlier") + F.col("case.record") - 1).alias("record_no"), "modified", "size",
-        "block", "at", "line", (F.col("case.before") | F.col("case.after")).alias("spans"),
-    )
-    whole = framed.filter(~F.col("spans")).select("path", "record_no", F.col("line").alias("text"), "modified", "size")
-    parts = F.array_sort(F.collect_list(F.struct("block", "at", "line")))
-    joined = framed.filter("spans").groupBy("path", "record_no").agg(
-        F.array_join(F.transform(parts, lambda p: p["line"]), line_end).alias("text"),
-        F.first("modified").alias("modified"), F.first("size").alias("size"),
+    _code(delimiter)
+    quote = '"' if quoted else ""
+    reader = spark.read.schema("first string, record string").options(
+        multiLine=True, sep=delimiter, quote=quote, escape=quote, lineSep=line_end, encoding="ISO-8859-1",
+        columnNameOfCorruptRecord="record", recursiveFileLookup=True, **({"pathGlobFilter": glob} if glob else {}),
     )
-    found = whole.unionByName(joined)
-    if line_end == "\n":
-        found = found.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-    return found.withColumn("fields", split_fields(F.col("text"), delimiter, quoted))
+    base = workspace.qualified(spark, root).rstrip("/") + "/"
+    found = reader.csv(root).select("first", "record", "_metadata")
+    # A record of one field comes as that field, any other as its text.
+    found = found.select(*file_columns(base, spark), F.coalesce("record", "first", F.lit("")).alias("text"), F.col("record").isNull().alias("single"))
+    found = found.mapInArrow(_number, "path string, modified timestamp_ntz, size bigint, text string, single boolean, record_no bigint")
+    text = text_of_bytes(F.col("text"))
+    found = found.withColumn("text", F.regexp_replace(text, r"\r\z", "") if line_end == "\n" else text)
+    fields = F.when(F.col("single"), F.array("text")).otherwise(split_fields(F.col("text"), delimiter, quoted))
+    return found.select("path", "record_no", "text", "modified", "size", fields.alias("fields"))
 
 
 def with_header(recs: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Lines of landed text files with the file and block that each comes from."""
+"""The file that a row comes from."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tideline import workspace
-
 
 def utc_wall_clock(ts: Column, spark: SparkSession) -> Column:
     """A TIMESTAMP as the UTC wall-clock TIMESTAMP_NTZ, whatever the session zone."""
@@ -14,25 +12,12 @@ def utc_wall_clock(ts: Column, spark: SparkSession) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
-def raw_lines(spark: SparkSession, root: str, line_end: str = "\n", glob: str | None = None) -> DataFrame:
-    """Every line of every file below ``root`` (only those whose names match
-    ``glob``, if given): ``path`` (relative to root), ``block``, ``modified``
-    (UTC), ``size`` (bytes on storage) and ``line`` (invalid bytes untouched)."""
-    reader = spark.read.option("lineSep", line_end).option("recursiveFileLookup", "true")
-    if glob is not None:
-        reader = reader.option("pathGlobFilter", glob)
-    base = workspace.qualified(spark, root).rstrip("/") + "/"
-    return lines_of(reader.text(root).select("value", "_metadata"), base, spark)
-
-
-def lines_of(df: DataFrame, base: str, spark: SparkSession) -> DataFrame:
-    """Lineage columns of a text DataFrame that still carries ``_metadata``."""
+def file_columns(base: str, spark: SparkSession) -> list[Column]:
+    """``path`` (relative to ``base``), ``modified`` (UTC) and ``size`` (bytes on
+    storage) of the file that a row with ``_metadata`` comes from."""
     path = F.col("_metadata.file_path")
-    rel = F.when(path.startswith(base), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
-    return df.select(
-        rel.alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
+    return [
+        F.when(path.startswith(base), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path).alias("path"),
         utc_wall_clock(F.col("_metadata.file_modification_time"), spark).alias("modified"),
         F.col("_metadata.file_size").alias("size"),
-        F.col("value").alias("line"),
-    )
+    ]
