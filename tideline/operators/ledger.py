@@ -1,14 +1,17 @@
 """Load ledgers: which files a table has already loaded.
 
 A file is identified by (file_name, file_size, file_last_modified).  A load
-skips files already in the ledger unless forced, and records its files only
-after its write has committed.  Rows of a load that the ledger doesn't name are never
-read, so a load that broke midway can run again and neither loses nor doubles
-a row.
+skips files already in the ledger unless forced.  It writes its rows to folders
+named for the load, and recording its files is what commits it: their ledger rows
+appear together, by the rename of a folder.  Rows of a load that the ledger doesn't
+name are never read, so a load that broke at any point can run again and neither
+loses nor doubles a row.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -36,11 +39,18 @@ LEDGER_SCHEMA = StructType(
 )
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger at ``path``; empty when no load has recorded files yet."""
+def new_load() -> str:
+    """The id of a new load."""
+    return f"load-{uuid.uuid4().hex}"
+
+
+def read_ledger(spark: SparkSession, path: str, more: StructType | None = None) -> DataFrame:
+    """The ledger at ``path``, with its ``more`` columns; empty when no load has
+    recorded files yet."""
+    schema = StructType([*LEDGER_SCHEMA.fields, *(more.fields if more else [])])
     if not workspace.exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return tables.read_table(spark, path, LEDGER_SCHEMA)
+        return spark.createDataFrame([], schema)
+    return tables.read_table(spark, path, schema).select(*schema.names)
 
 
 def _same_file(a: DataFrame, b: DataFrame):
@@ -63,6 +73,10 @@ def committed(spark: SparkSession, path: str, ledger: DataFrame) -> DataFrame |
     return spark.read.parquet(path).join(loads, "load_id", "left_semi").drop("load_id")
 
 
-def record(per_file: DataFrame, path: str) -> None:
-    """Append one ledger row per loaded file."""
-    tables.append(per_file.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA]), path)
+def record(per_file: DataFrame, path: str, load_id: str, more: StructType | None = None) -> None:
+    """Commit a load: add one ledger row per loaded file, all of them or none."""
+    spark, fields = per_file.sparkSession, [f for f in LEDGER_SCHEMA if f.name != "load_id"] + (more.fields if more else [])
+    incoming = f"{path}/_incoming-{load_id}"
+    per_file.select(*[F.col(f.name).cast(f.dataType) for f in fields]).write.parquet(incoming)
+    if not workspace.rename(spark, incoming, f"{path}/load_id={load_id}"):
+        raise RuntimeError(f"could not record {load_id}")

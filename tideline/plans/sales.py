@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,25 +111,23 @@ def stage_us(raw: DataFrame) -> DataFrame:
     )
 
 
-def _us_text_columns(staged: DataFrame) -> DataFrame:
+def _us_text_columns(staged: DataFrame, keep: list[str]) -> DataFrame:
     read = {True: json_docs.number_text, False: json_docs.field}
     cols = [read[kind.startswith(("bigint", "decimal"))](F.col("doc"), key).alias(name) for key, name, kind in US_KEYS]
-    return staged.select(*cols, "doc", "doc_text", *LINEAGE, "file_size")
+    return staged.select(*cols, "doc", "doc_text", *keep)
 
 
 US_FIELDS = [Field(name, name, kind, key) for key, name, kind in US_KEYS]
 
 
-def typed_india(staged: DataFrame) -> DataFrame:
-    return loading.typed_rows(staged, INDIA_FIELDS, keep=LINEAGE + ["file_size"])
+def typed_india(staged: DataFrame, more: Sequence[str] = (), prechecks: Sequence[tuple[Column, str, Column]] = ()) -> DataFrame:
+    return loading.typed_rows(staged, INDIA_FIELDS, keep=[*LINEAGE, "file_size", *more], prechecks=prechecks)
 
 
-def typed_us(staged: DataFrame) -> DataFrame:
-    texts = _us_text_columns(staged)
+def typed_us(staged: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    keep = [*LINEAGE, "file_size", *more]
     not_object = (F.col("doc").isNull(), "doc", F.col("doc_text"))
-    return loading.typed_rows(
-        texts, US_FIELDS, keep=LINEAGE + ["file_size"], null_tokens=(), prechecks=[not_object]
-    )
+    return loading.typed_rows(_us_text_columns(staged, keep), US_FIELDS, keep=keep, null_tokens=(), prechecks=[not_object])
 
 
 # ---------------------------------------------------------------- loads
@@ -204,7 +202,8 @@ def load_feed(
     of its own, and its rows count once the ledger has recorded its files; what
     a load left behind that broke before that is never read.
     """
-    load = f"load_id=load-{uuid.uuid4().hex}"
+    load_id = ledger.new_load()
+    load = f"load_id={load_id}"
     done = ledger.read_ledger(spark, places.ledger)
     todo = ledger.pending(staged, done, force)
     # Parsed once and kept for the good rows, the quarantine and the per-file
@@ -225,7 +224,7 @@ def load_feed(
         F.count_if(F.col(loading.BAD_FIELD).isNull()).alias("rows_loaded"),
         F.count_if(F.col(loading.BAD_FIELD).isNotNull()).alias("rows_rejected"),
     )
-    ledger.record(per_file.withColumn("load_id", F.lit(load.removeprefix("load_id="))), places.ledger)
+    ledger.record(per_file, places.ledger, load_id)
     totals = per_file.agg(
         F.sum("rows_loaded"), F.sum("rows_rejected"), F.count(F.lit(1))
     ).first()

@@ -13,7 +13,7 @@ lines hold no record.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -85,12 +85,14 @@ def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def records(
-    spark: SparkSession, root: str, delimiter: str = ",", quoted: bool = True, line_end: str = "\n", glob: str | None = None
+    spark: SparkSession, root: str, delimiter: str = ",", quoted: bool = True, line_end: str = "\n", glob: str | None = None,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every CSV record below ``root``: ``path``, ``record_no`` (0 = header),
     ``text``, ``fields``, ``modified`` and ``size``.
 
-    ``glob`` limits the files by name.  With ``quoted`` off, quotes are ordinary
+    ``glob`` limits the files by name, ``files`` to those paths below ``root``.
+    With ``quoted`` off, quotes are ordinary
     characters.  A file is read by one task.
     """
     _code(delimiter)
@@ -100,7 +102,7 @@ def records(
         columnNameOfCorruptRecord="record", recursiveFileLookup=True, **({"pathGlobFilter": glob} if glob else {}),
     )
     base = workspace.qualified(spark, root).rstrip("/") + "/"
-    found = reader.csv(root).select("first", "record", "_metadata")
+    found = reader.csv(root if files is None else [f"{root.rstrip('/')}/{f}" for f in files]).select("first", "record", "_metadata")
     # A record of one field comes as that field, any other as its text.
     found = found.select(*file_columns(base, spark), F.coalesce("record", "first", F.lit("")).alias("text"), F.col("record").isNull().alias("single"))
     found = found.mapInArrow(_number, "path string, modified timestamp_ntz, size bigint, text string, single boolean, record_no bigint")
