@@ -66,17 +66,26 @@ def pending(staged: DataFrame, ledger: DataFrame, force: bool) -> DataFrame:
 
 
 def committed(spark: SparkSession, path: str, ledger: DataFrame) -> DataFrame | None:
-    """The rows at ``path`` of loads that the ledger has recorded; None before the first load."""
+    """The rows at ``path`` of loads that the ledger has recorded; None before the first load.
+
+    The ids, one per load, become a partition filter.  Only these folders are read,
+    and a table read before and after a load stays two tables within one query.
+    """
     if not workspace.exists(spark, path):
         return None
-    loads = ledger.select("load_id").distinct()
-    return spark.read.parquet(path).join(loads, "load_id", "left_semi").drop("load_id")
+    loads = sorted(r.load_id for r in ledger.select("load_id").distinct().toLocalIterator())
+    return spark.read.parquet(path).filter(F.col("load_id").isin(loads)).drop("load_id")
 
 
-def record(per_file: DataFrame, path: str, load_id: str, more: StructType | None = None) -> None:
-    """Commit a load: add one ledger row per loaded file, all of them or none."""
-    spark, fields = per_file.sparkSession, [f for f in LEDGER_SCHEMA if f.name != "load_id"] + (more.fields if more else [])
+def commit(rows: DataFrame, path: str, load_id: str) -> None:
+    """Add ``rows`` to the ledger at ``path`` under ``load_id``: all of them or none."""
     incoming = f"{path}/_incoming-{load_id}"
-    per_file.select(*[F.col(f.name).cast(f.dataType) for f in fields]).write.parquet(incoming)
-    if not workspace.rename(spark, incoming, f"{path}/load_id={load_id}"):
+    rows.write.parquet(incoming)
+    if not workspace.rename(rows.sparkSession, incoming, f"{path}/load_id={load_id}"):
         raise RuntimeError(f"could not record {load_id}")
+
+
+def record(per_file: DataFrame, path: str, load_id: str, more: StructType | None = None) -> None:
+    """Commit a load of files, with one ledger row for each."""
+    fields = [f for f in LEDGER_SCHEMA if f.name != "load_id"] + (more.fields if more else [])
+    commit(per_file.select(*[F.col(f.name).cast(f.dataType) for f in fields]), path, load_id)

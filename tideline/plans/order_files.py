@@ -152,10 +152,14 @@ def load_order_files(
         raise ValueError(f"purge needs a stage made in this run, not {stage}")
     entries = [e.asDict() for e in manifest.toLocalIterator()]
     done = ledger.read_ledger(spark, places.ledger, REPORT)
-    todo = _new_files(spark, stage, entries, done, force).persist()
+    todo = _new_files(spark, stage, entries, done, force)
+    # Listed once: files that land from now on wait for the next run.
+    todo = spark.createDataFrame(todo.collect(), todo.schema)
     count, load_id, found = todo.count(), ledger.new_load(), []
     for table, typed in _typed_by_table(spark, stage, entries, todo):
-        typed = typed.persist()
+        # Parsed once: good rows, bad ones and the counts all come from this table.
+        typed.write.parquet(f"{places.root}/typed/{load_id}/{table}")
+        typed = spark.read.parquet(f"{places.root}/typed/{load_id}/{table}")
         fields = FEEDS[table]
         per_file = _per_file(typed, {f.label or f.source: f.name for f in fields})
         good = loading.good(typed.filter("file_row_number is not null"))
@@ -168,7 +172,6 @@ def load_order_files(
         bad.write.parquet(f"{places.rejected(table)}/load_id={load_id}")
         per_file.write.parquet(f"{places.rejected(table)}_files/load_id={load_id}")
         found.append(spark.read.parquet(f"{places.rejected(table)}_files/load_id={load_id}"))
-        typed.unpersist()
     if count:
         held = reduce(DataFrame.unionByName, found)
         run = (done.agg(F.max("run")).first()[0] or 0) + 1
@@ -183,7 +186,6 @@ def load_order_files(
             ledger.record(report, places.failures, load_id, REPORT)
             files = files.filter(~failed)
         ledger.record(files, places.ledger, load_id, REPORT)
-    todo.unpersist()
     if purge:
         purge_loaded(spark, stage, places)
     return count

@@ -210,25 +210,27 @@ def load_feed(
     # counts; the filters then apply to the kept rows instead of being pushed
     # into (and repeating) the document parsing.
     typed = typer(tables.spread(todo)).persist()
-    fields = [c for c in typed.columns if c not in LINEAGE + ["file_size", loading.BAD_FIELD, loading.BAD_VALUE]]
-    good = loading.good(typed)
-    out_cols = fields + (LINEAGE if with_lineage else [])
-    if with_key:
-        good = with_row_keys(spark, good, todo, ledger.committed(spark, places.target, done))
-        out_cols = ["sales_order_key"] + out_cols
-    good.select(*out_cols).write.parquet(f"{places.target}/{load}")
-    loading.bad(typed).select(
-        "file_name", "file_row_number", loading.BAD_FIELD, loading.BAD_VALUE
-    ).write.parquet(f"{places.quarantine}/{load}")
-    per_file = typed.groupBy(*ledger.IDENTITY).agg(
-        F.count_if(F.col(loading.BAD_FIELD).isNull()).alias("rows_loaded"),
-        F.count_if(F.col(loading.BAD_FIELD).isNotNull()).alias("rows_rejected"),
-    )
-    ledger.record(per_file, places.ledger, load_id)
-    totals = per_file.agg(
-        F.sum("rows_loaded"), F.sum("rows_rejected"), F.count(F.lit(1))
-    ).first()
-    typed.unpersist()
+    try:
+        fields = [c for c in typed.columns if c not in LINEAGE + ["file_size", loading.BAD_FIELD, loading.BAD_VALUE]]
+        good = loading.good(typed)
+        out_cols = fields + (LINEAGE if with_lineage else [])
+        if with_key:
+            good = with_row_keys(spark, good, todo, ledger.committed(spark, places.target, done))
+            out_cols = ["sales_order_key"] + out_cols
+        good.select(*out_cols).write.parquet(f"{places.target}/{load}")
+        loading.bad(typed).select(
+            "file_name", "file_row_number", loading.BAD_FIELD, loading.BAD_VALUE
+        ).write.parquet(f"{places.quarantine}/{load}")
+        per_file = typed.groupBy(*ledger.IDENTITY).agg(
+            F.count_if(F.col(loading.BAD_FIELD).isNull()).alias("rows_loaded"),
+            F.count_if(F.col(loading.BAD_FIELD).isNotNull()).alias("rows_rejected"),
+        )
+        ledger.record(per_file, places.ledger, load_id)
+        totals = per_file.agg(
+            F.sum("rows_loaded"), F.sum("rows_rejected"), F.count(F.lit(1))
+        ).first()
+    finally:
+        typed.unpersist()  # a kept result would hide files that change before a retry
     return Load(
         ledger.committed(spark, places.target, ledger.read_ledger(spark, places.ledger)),
         int(totals[0] or 0),
@@ -485,31 +487,37 @@ CUSTOMER_KEY = ["customer_name", "contact_no", "shipping_address", "country", "r
 PAYMENT_KEY = ["payment_method", "payment_provider", "country", "region"]
 
 
-def _dimension(values: DataFrame, natural: list[str], pk: str, extra: list[Column] = ()) -> DataFrame:
-    distinct = values.select(*natural).distinct()
-    keyed = keys.sequence_keys(distinct, keys.natural_order(natural), pk)
+def _dimension(
+    values: DataFrame, natural: list[str], pk: str, extra: list[Column] = (), held: DataFrame | None = None
+) -> DataFrame:
+    """The distinct values with keys; those that ``held`` lacks, keyed after it, if given."""
+    distinct, start = values.select(*natural).distinct(), 1
+    if held is not None:
+        distinct = distinct.join(held.select(*natural), [distinct[c].eqNullSafe(held[c]) for c in natural], "left_anti")
+        start = keys.next_key_after(held, pk)
+    keyed = keys.sequence_keys(distinct, keys.natural_order(natural), pk, start=start)
     return keyed.select(pk, *natural, *extra, F.lit("Y").alias("isactive"))
 
 
-def dim_region(curated: DataFrame) -> DataFrame:
-    return _dimension(curated, REGION_KEY, "region_id_pk")
+def dim_region(curated: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    return _dimension(curated, REGION_KEY, "region_id_pk", held=held)
 
 
-def dim_product(curated: DataFrame) -> DataFrame:
+def dim_product(curated: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """One row per mobile_key, cut at '/' into brand, model, color, ram, storage."""
     parts = F.split(F.col("mobile_key"), "/")
     names = ["brand", "model", "color", "ram", "storage"]
     return _dimension(
-        curated, PRODUCT_KEY, "product_id_pk", [F.get(parts, i).alias(n) for i, n in enumerate(names)]
+        curated, PRODUCT_KEY, "product_id_pk", [F.get(parts, i).alias(n) for i, n in enumerate(names)], held
     )
 
 
-def dim_customer(curated: DataFrame) -> DataFrame:
-    return _dimension(curated.withColumnRenamed("contact_num", "contact_no"), CUSTOMER_KEY, "customer_id_pk")
+def dim_customer(curated: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    return _dimension(curated.withColumnRenamed("contact_num", "contact_no"), CUSTOMER_KEY, "customer_id_pk", held=held)
 
 
-def dim_payment(curated: DataFrame) -> DataFrame:
-    return _dimension(curated, PAYMENT_KEY, "payment_id_pk")
+def dim_payment(curated: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    return _dimension(curated, PAYMENT_KEY, "payment_id_pk", held=held)
 
 
 def _lookup(fact: DataFrame, dim: DataFrame, fact_cols: list[str], dim_cols: list[str], pk: str, fk: str) -> DataFrame:
