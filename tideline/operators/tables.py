@@ -1,12 +1,14 @@
 """Path tables stored as Parquet.
 
-A table is a folder of Parquet files.  Appends add files; a replace or a
-truncate first cuts the lineage of the new content with a reliable checkpoint,
-so a table can be rewritten from a query that reads the same table.
+A table is a folder of Parquet files.  Appends add files.  New content for a whole
+table is written beside it and takes its place when it is complete, so a write that
+breaks leaves the old table as it was, and a query may rewrite a table it reads.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,9 +32,7 @@ def _check_replaceable(spark: SparkSession, path: str) -> None:
 
 def create_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Create (or empty) the table at ``path`` with ``schema`` and no rows."""
-    _check_replaceable(spark, path)
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-    return read_table(spark, path, schema)
+    return overwrite(spark.createDataFrame([], schema), path)
 
 
 def append(df: DataFrame, path: str) -> None:
@@ -41,20 +41,22 @@ def append(df: DataFrame, path: str) -> None:
 
 
 def overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the whole content of the table at ``path`` and read it back."""
-    _check_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
-    return read_table(df.sparkSession, path, df.schema)
-
-
-def replace(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df``, which may read that same table.
-
-    The new content is first materialised by a reliable checkpoint in the
-    shared checkpoint folder; only then is the old content overwritten.
-    """
-    frozen = df.checkpoint(eager=True)
-    return overwrite(frozen, path)
+    """Write ``df``, which may read the same table, as the whole content of the
+    table at ``path`` and read it back."""
+    spark = df.sparkSession
+    _check_replaceable(spark, path)
+    incoming, old = (f"{path.rstrip('/')}__{name}_{uuid.uuid4().hex[:8]}" for name in ("new", "old"))
+    df.write.parquet(incoming)
+    replaced = workspace.exists(spark, path)
+    if replaced and not workspace.rename(spark, path, old):
+        raise RuntimeError(f"could not move {path} aside")
+    if not workspace.rename(spark, incoming, path):
+        if replaced:
+            workspace.rename(spark, old, path)
+        raise RuntimeError(f"could not put the new content of {path} in place")
+    if replaced:
+        workspace.delete_dir(spark, old)
+    return read_table(spark, path, df.schema)
 
 
 def truncate(spark: SparkSession, path: str) -> DataFrame:

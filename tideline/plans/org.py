@@ -13,13 +13,14 @@ The batch functions here are shared with the streaming chain in
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import workspace
-from tideline.operators import keys, tables
+from tideline.operators import keys, ledger, tables
 from tideline.sources import json_docs
 from tideline.sources.tables import read_source
 
@@ -205,23 +206,49 @@ def distinct_departments(spark: SparkSession, source_dir: str) -> DataFrame:
     return org_dim_orgs(spark, source_dir).select("departments").distinct()
 
 
+def append_identity(rows: DataFrame, natural: list[str], key: str, path: str, batch: str) -> bool:
+    """Append the distinct ``rows`` of a batch to the table at ``path``, with keys
+    that follow its largest.  False, and nothing changes, if the batch is there.
+
+    The batch's range of keys is recorded before its rows are written, so a batch
+    that broke gets the same keys when it runs again.
+    """
+    spark, ranges = rows.sparkSession, f"{path}_ranges"
+    schema = "first bigint, size bigint, load_id string"
+    held = spark.read.schema(schema).parquet(ranges).collect() if workspace.exists(spark, ranges) else []
+    own = next((r for r in held if r.load_id == batch), None)
+    if own is None:
+        first = max((r["first"] + r["size"] for r in held), default=1)
+        ledger.commit(spark.createDataFrame([(first, rows.count())], "first bigint, size bigint"), ranges, batch)
+    elif workspace.exists(spark, f"{path}/batch={batch}"):
+        return False
+    else:
+        first = own["first"]
+    incoming = f"{path}/_incoming-{batch}-{uuid.uuid4().hex[:8]}"
+    with_identity(rows, natural, key, first).write.parquet(incoming)
+    if not workspace.rename(spark, incoming, f"{path}/batch={batch}"):
+        raise RuntimeError(f"could not add batch {batch}")
+    return True
+
+
 def identity_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Locations appended in monthly landing batches with continuing keys.
 
-    Each batch's keys are k+1..k+m after the k rows of earlier batches; one
-    numbering over (batch, natural key) gives exactly these keys, and each
-    batch is written as its own partition of the location table.
+    The documents are flattened once; each month then appends its own distinct
+    locations, oldest month first.
     """
     run = workspace.new_run_dir(spark, "identity_append")
     elements = elements_of_table(read_source(spark, source_dir, "org_docs"))
     raw = raw_rows(elements).withColumn("batch", F.date_format("modified_date", "yyyy-MM"))
     clean = flatten(raw, ["batch"])
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in LOCATION_KEY])
-    rows = clean.where(present).select("batch", *LOCATION_KEY).distinct()
-    keyed = keys.sequence_keys(rows, keys.natural_order(["batch", *LOCATION_KEY]), "loc_id")
+    clean.where(present).select("batch", *LOCATION_KEY).distinct().write.partitionBy("batch").parquet(f"{run}/monthly")
+    monthly = spark.read.schema(f"{', '.join(f'{c} string' for c in LOCATION_KEY)}, batch string").parquet(f"{run}/monthly")
     path = workspace.table_path(run, "location")
-    keyed.write.mode("append").partitionBy("batch").parquet(path)
-    return tables.read_table(spark, path, keyed.schema).select("batch", *LOCATION_KEY, "loc_id")
+    for month in monthly.select("batch").distinct().orderBy("batch").collect():
+        append_identity(monthly.filter(F.col("batch") == month.batch).drop("batch"), LOCATION_KEY, "loc_id", path, month.batch)
+    schema = f"{', '.join(f'{c} string' for c in LOCATION_KEY)}, loc_id bigint, batch string"
+    return spark.read.schema(schema).parquet(path).select("batch", *LOCATION_KEY, "loc_id")
 
 
 def truncate_table(spark: SparkSession, source_dir: str) -> DataFrame:

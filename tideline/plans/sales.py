@@ -356,33 +356,44 @@ def dedupe_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- JSON scans
 
 
+def array_elements(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The elements that are JSON objects, and per file how many are and aren't."""
+    found = staged.where(F.col("doc").isNotNull()).select("file_name", F.col("file_row_number").alias("element_no"), "doc")
+    counts = staged.groupBy("file_name").agg(F.count("doc").alias("objects"), F.count_if(F.col("doc").isNull()).alias("rejected"))
+    return found, counts
+
+
 def json_array_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per US array element that is a JSON object, as a variant."""
-    staged = stage_us(read_source(spark, source_dir, "us_order_docs"))
-    return staged.where(F.col("doc").isNotNull()).select(
-        "file_name", F.col("file_row_number").alias("element_no"), "doc"
-    )
+    """One row per US array element that is a JSON object, as a variant.  The
+    elements that aren't are counted per file, in a table beside the result."""
+    run = workspace.new_run_dir(spark, "json_array_scan")
+    found, counts = array_elements(stage_us(read_source(spark, source_dir, "us_order_docs")))
+    tables.overwrite(counts, workspace.table_path(run, "elements_per_file"))
+    return found
 
 
-def json_variant_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per US file whose elements are all valid JSON: the whole array
-    as one variant and its length."""
-    raw = read_source(spark, source_dir, "us_order_docs")
-    per_file = raw.groupBy("file_name").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("doc_index", "doc"))), lambda x: x["doc"]
-            ),
-            ",",
-        ).alias("_body"),
+def whole_arrays(docs: DataFrame) -> DataFrame:
+    """Each file's elements as one array; ``raw_file`` is null if any isn't valid JSON.
+
+    Every element is tested by itself: damaged ones could read as valid together.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("doc_index", "doc")))
+    per_file = docs.groupBy("file_name").agg(
+        F.array_join(F.transform(ordered, lambda x: x["doc"]), ",").alias("body"),
+        F.every(F.try_parse_json("doc").isNotNull()).alias("valid"),
         F.count(F.lit(1)).alias("elements"),
     )
-    whole = per_file.select(
-        "file_name",
-        F.try_parse_json(F.concat(F.lit("["), F.col("_body"), F.lit("]"))).alias("raw_file"),
-        "elements",
-    )
-    return whole.where(F.col("raw_file").isNotNull())
+    whole = F.when(F.col("valid"), F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    return per_file.select("file_name", whole.alias("raw_file"), "elements")
+
+
+def json_variant_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per US file whose elements are all valid JSON: the whole array as one
+    variant and its length.  The other files are listed in a table beside the result."""
+    run = workspace.new_run_dir(spark, "json_variant_scan")
+    files = tables.overwrite(whole_arrays(read_source(spark, source_dir, "us_order_docs")), workspace.table_path(run, "us_files"))
+    tables.overwrite(files.where(F.col("raw_file").isNull()).select("file_name"), workspace.table_path(run, "failed_files"))
+    return files.where(F.col("raw_file").isNotNull())
 
 
 # ---------------------------------------------------------------- curated

@@ -84,6 +84,14 @@ def delete_file(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder inside a run folder of this process; any other raises ``ValueError``."""
+    if not made_in_this_run(spark, path):
+        raise ValueError(f"refusing to delete {path}: not inside a run folder made by this process")
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_tree(spark: SparkSession, root: str):
     """Yield (relative path, length, modification millis) of every file below ``root``.
 
