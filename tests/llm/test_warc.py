@@ -45,3 +45,21 @@ def test_missing_segment_is_reported():
     assert [p["payload"] for p in warc._reassembled(records)] == [b"x" * 100_000]
     assert [p["intact"] for p in warc._reassembled(records[:1] + records[2:])] == [False]
     assert [p["intact"] for p in warc._reassembled(records[:-1])] == [False]
+
+
+def test_archives_of_others(spark, tmp_path):
+    def record(kind, block, name="x", length=None):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\nWARC-Target-URI: {name}\r\nContent-Length: {length or len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\n"
+    records = [
+        record("warcinfo", b"software: made up"), record("request", b"GET / HTTP/1.1\r\n\r\n"),
+        record("response", http + b"\r\nplain", "a"), b"\r\n",  # a line end too many
+        record("response", http + b"Transfer-Encoding: Chunked\r\n\r\n2\r\nok\r\n0\r\n\r\n", "b"),
+        b"WARC/1.0\r\nno: length\r\n\r\n", record("response", http + b"\r\ncut short", "c", 500),
+    ]
+    (tmp_path / "part-0.warc").write_bytes(b"".join(records))
+    (tmp_path / "part-1.warc").write_bytes(record("response", http + b"\r\nwhole", "d") + b"WARC/1.0\r\nWARC-Ty")
+    found = {r.url: (r.payload and bytes(r.payload), r.intact) for r in warc.read_warc(spark, str(tmp_path)).collect()}
+    assert found == {"a": (b"plain", True), "b": (b"ok", True), "c": (None, False), "d": (b"whole", True)}

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import workspace
+from tideline.llm.columns import own_columns
 from tideline.llm.key_filter import with_keys
 from tideline.llm.words import mix, powers, slices, utf8, words
 from tideline.sources.tables import read_source
@@ -150,6 +151,7 @@ def _near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return variants.join(earliest, "variant").filter(other < F.col("p")).select("whole").distinct()
 
 
+@own_columns("_key", "_t", "_gone")
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every line that repeats an earlier one, exactly or but for one word.
 

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.llm.columns import own_columns
 from tideline.sources.tables import read_source
 
 _GAP = r"[\x20\x09-\x0D]+"
@@ -104,6 +105,7 @@ def mask(policy: str) -> int:
     return sum(1 << order.index(rule) for rule in POLICIES[policy])
 
 
+@own_columns("_words", "_lines")
 def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the measurements of each text and ``failed_rules``, one bit per rule."""
     out = docs

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import workspace
+from tideline.llm.columns import own_columns
 from tideline.llm.key_filter import with_keys
 from tideline.llm.suffix_array import repeated
 from tideline.llm.words import mix, powers, prefix_sums, slices, stretch_hashes, utf8, words
@@ -241,6 +242,7 @@ def _repeated_sequences(texts: DataFrame, n: int) -> DataFrame:
     return found.join(many, "value", "left_semi").select("t1", "t2", "start", "end")
 
 
+@own_columns("_text", "_spans", "_t1", "_t2")
 def cut_repeats(
     docs: DataFrame, length: int = LENGTH, gram: int = GRAM, text: str = "text", n_words: int | None = None
 ) -> DataFrame:
@@ -289,7 +291,11 @@ def cut_repeats(
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What remains of every document without repeated passages of 400 bytes."""
+    """What remains of every document without repeated passages of 400 bytes.
+
+    ``text`` is that as text; of a character that a cut goes through, what is left
+    shows as a replacement character.
+    """
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
     found = cut_repeats(docs)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -156,7 +156,11 @@ def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "ur
 
 
 def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of an archive's bytes, gzip members or plain."""
+    """The records of an archive's bytes, gzip members or plain.
+
+    What isn't a record, such as line ends too many or a header without a length,
+    is passed over.  A record that was cut short has a shorter block than ``total``.
+    """
     if data[:2] == b"\x1f\x8b":
         parts = []
         while data[:2] == b"\x1f\x8b":
@@ -165,18 +169,23 @@ def parse_records(data: bytes) -> Iterator[dict]:
             data = member.unused_data
         data = b"".join(parts)
     at = 0
-    while data.startswith(b"WARC/", at):
-        end = data.index(b"\r\n\r\n", at)
+    while (at := data.find(b"WARC/", at)) >= 0:
+        end = data.find(b"\r\n\r\n", at)
+        end = len(data) if end < 0 else end
         lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
         h = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
-        size = int(h["content-length"])
+        length = h.get("content-length", "")
+        if not length.isdecimal():
+            at += 5
+            continue
+        size = int(length)
         yield {
             "record_id": h.get("warc-record-id"), "type": h.get("warc-type"),
             "url": unquote(h["warc-target-uri"]) if "warc-target-uri" in h else None,
             "refers_to": h.get("warc-refers-to"), "digest": h.get("warc-payload-digest"),
             "origin": h.get("warc-segment-origin-id", h.get("warc-record-id")),
             "segment": int(h["warc-segment-number"]) if "warc-segment-number" in h else None,
-            "total": int(h["warc-segment-total-length"]) if "warc-segment-total-length" in h else None,
+            "total": int(h["warc-segment-total-length"]) if "warc-segment-total-length" in h else None if "warc-segment-number" in h else size,
             "block": data[end + 4 : end + 4 + size],
         }
         at = end + 4 + size + 4
@@ -195,7 +204,7 @@ def _page(record: dict, whole: bool = True) -> dict:
     stated = (record["digest"] or "").removeprefix("sha256:")
     if record["type"] == "revisit":
         return page | {"payload": None, "payload_bytes": int(headers.get(b"content-length", 0)), "payload_digest": stated, "intact": whole}
-    payload = dechunked(body) if headers.get(b"transfer-encoding") == b"chunked" else body
+    payload = dechunked(body) if headers.get(b"transfer-encoding", b"").lower() == b"chunked" else body
     if not whole or payload is None:
         return page | {"payload": None, "payload_bytes": None, "payload_digest": None, "intact": False}
     digest = hashlib.sha256(payload).hexdigest()
@@ -235,7 +244,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 yield from parse_records(x.as_py())
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (_page(r) for r in records(batches) if r["segment"] is None)
+        # Archives also hold requests, metadata and notes about themselves.
+        pages = (_page(r, r["total"] == len(r["block"])) for r in records(batches) if r["segment"] is None and r["type"] in ("response", "revisit"))
         yield from _batches(pages, _PAGE_DDL, "payload")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
