@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words, and parts of words, whose ids one task process keeps.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 300_000
 
 # Letters and digits whose lower case and composition don't depend on what is
 # around them, and characters among which there is no white space.

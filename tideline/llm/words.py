@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, which bounds memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,7 +34,8 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2^64 for i below ``n``; kept and grown between calls."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        have = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        # Twice as many as before, but tables for longer texts than a slice aren't kept.
+        have = np.full(max(n, min(2 * n, SLICE_BYTES + 1)), base, np.uint64)
         have[0] = 1
         have = np.multiply.accumulate(have)
         if n <= SLICE_BYTES + 1:
