@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from tideline.llm.sampling import SHARPNESS, sample_segmentations
+from tideline.llm.sampling import SHARPNESS, decode_ids, sample_segmentations
 from tideline.llm.tokens import tokenizer_file
 
 
@@ -56,3 +56,11 @@ def test_texts_come_back_and_odd_rows(spark, model):
     again = sample_segmentations(docs.repartition(3), model, 4).collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
     assert sample_segmentations(docs.limit(0), model).count() == 0
+
+
+def test_ids_decode_to_the_text(spark, model):
+    texts = ["", "x", "two  blanks ", " \n\tlines\nand 漢字 👍🏽 é́", "a" * 3000, "the quick brown fox " * 300]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = decode_ids(sample_segmentations(docs, model, 3), model).collect()
+    assert {r.doc_id for r in rows} == set(range(len(texts))) and all(r.text == texts[r.doc_id] for r in rows)
+    assert [r.text for r in decode_ids(spark.createDataFrame([(None,), ([],)], "ids array<int>"), model).collect()] == [None, ""]

@@ -17,13 +17,15 @@ samples in any run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tideline.llm.tokens import tokenizer_file
 from tideline.llm.words import mix, prefix_sums, slices, stretch_hashes, utf8
@@ -55,6 +57,8 @@ class Vocabulary:
         value = stretch_hashes(prefix_sums(joined), end - size, end)
         order = np.argsort(value)
         self.hashes, self.ids = value[order], np.array([pieces.get(s, -1) for s in starts])[order]
+        self.held = np.zeros(1 << 22, bool)  # by the first bits of a hash; most that aren't pieces end here
+        self.held[self.hashes >> np.uint64(42)] = True
         rank = np.arange(model.get_piece_size()) + 10.0
         self.weight = -SHARPNESS * np.log(rank)
 
@@ -72,6 +76,8 @@ class Vocabulary:
             size += 1
             at = at[at + size <= end[at]]
             value = stretch_hashes(sums, at, at + size)
+            held = self.held[value >> np.uint64(42)]
+            at, value = at[held], value[held]
             k = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
             fits = self.hashes[k] == value
             at, ids = at[fits], self.ids[k[fits]]
@@ -84,6 +90,12 @@ class Vocabulary:
         return tuple(np.concatenate(x) for x in zip(*out))
 
 
+@cache
+def _vocabulary(path: str) -> Vocabulary:
+    """One vocabulary for all tasks of a process."""
+    return Vocabulary(path)
+
+
 class _Lattice:
     """Lattices of the distinct words of a slice, with the chances of each step."""
 
@@ -98,7 +110,7 @@ class _Lattice:
         left = np.zeros(n, np.int64)  # bytes to the word's end
         left[node] = np.repeat(size, size) - inside
         source = node[a]
-        order = np.lexsort((source, left[source]))
+        order = np.argsort(left[source] * n + source, kind="stable")
         source, self.ids = source[order], ids[order]
         target, weight = source + (b - a)[order], vocabulary.weight[ids[order]]
         total = np.where(left == 0, 0.0, -np.inf)
@@ -110,9 +122,9 @@ class _Lattice:
                 value = weight[new[x] : last] + total[target[new[x] : last]]
                 total[source[new[x:y]]] = np.logaddexp.reduceat(value, new[x:y] - new[x])
         chance = weight + total[target] - total[source]
-        order = np.lexsort((-chance, source))  # likely steps first
+        order = np.argsort(source + (1 - np.exp(chance)) * 0.999)  # likely steps first
         self.source, self.target, self.ids, self.log_chance = source[order], target[order], self.ids[order], chance[order]
-        self.begin = np.searchsorted(self.source, np.arange(n + 1))
+        self.begin = np.append(0, np.cumsum(np.bincount(self.source, minlength=n)))
         self.sums = np.append(0, np.cumsum(np.exp(self.log_chance)))
 
     def step(self, node: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -149,11 +161,15 @@ def _walk(lattice: _Lattice, node: np.ndarray, seed: np.ndarray, place: np.ndarr
     return out, count
 
 
-def sample_text(lattice: _Lattice, words: np.ndarray, seed: int, first: np.ndarray, count: np.ndarray, samples: int) -> list[dict]:
+def _sample_text(
+    lattice: _Lattice, words: np.ndarray, seed: int, first: np.ndarray, count: np.ndarray, samples: int
+) -> Generator[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], list[dict]]:
     """Up to ``samples`` distinct paths of one text, best first.
 
     ``words`` are the text's words in the lattice, ``first`` a path through them
-    and ``count`` its number of edges in each word.
+    and ``count`` its number of edges in each word.  For each further sample it
+    asks for random paths from some nodes, which ``_in_step`` finds for many texts
+    at once.
     """
     key = np.array([seed], np.uint64)
     found, regions = [], []  # regions: values and bans of the sets each path leaves
@@ -178,7 +194,7 @@ def sample_text(lattice: _Lattice, words: np.ndarray, seed: int, first: np.ndarr
             chance = np.cumsum(np.exp(lattice.log_chance[options] - lattice.log_chance[options].max()))
             pick = options[min(np.searchsorted(chance, _uniform(key, np.array([(k << 56) - 1]))[0] * chance[-1]), len(options) - 1)]
             nodes = np.append(lattice.target[pick], lattice.first[words[word + 1 :]])
-            rest, more = _walk(lattice, nodes, np.repeat(key, len(nodes)), np.arange(len(nodes)) + (k << 34))
+            rest, more = yield nodes, np.arange(len(nodes)) + (k << 34)
             path = np.concatenate([parent[:split], [pick], rest])
             before = split - int(counts[:word].sum())
             count = np.concatenate([counts[:word], [before + 1 + more[0]], more[1:]])
@@ -200,6 +216,28 @@ def sample_text(lattice: _Lattice, words: np.ndarray, seed: int, first: np.ndarr
     return found
 
 
+def _in_step(lattice: _Lattice, texts: list[Generator], seeds: np.ndarray) -> list[list[dict]]:
+    """Run the sampling of many texts side by side; their paths are walked together."""
+    found: list[list[dict]] = [[] for _ in texts]
+    answers = dict.fromkeys(range(len(texts)))
+    while answers:
+        asked = []
+        for i, answer in answers.items():
+            try:
+                asked.append((i, *texts[i].send(answer)))
+            except StopIteration as done:
+                found[i] = done.value
+        if not asked:
+            break
+        rows, nodes, places = zip(*asked)
+        sizes = [len(n) for n in nodes]
+        edges, counts = _walk(lattice, np.concatenate(nodes), np.repeat(seeds[list(rows)], sizes), np.concatenate(places))
+        cuts = np.append(0, np.cumsum(sizes))
+        at = np.append(0, np.cumsum(counts))[cuts]
+        answers = {i: (edges[at[k] : at[k + 1]], counts[cuts[k] : cuts[k + 1]]) for k, i in enumerate(rows)}
+    return found
+
+
 def sample_segmentations(
     docs: DataFrame, model: str, samples: int = SAMPLES, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -212,7 +250,7 @@ def sample_segmentations(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model)
+        vocabulary = _vocabulary(model)
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 texts = part.column("text").to_pylist()
@@ -234,14 +272,13 @@ def sample_segmentations(
                 row = np.repeat(np.arange(part.num_rows), np.diff(first))
                 path, count = _walk(lattice, lattice.first[word], seed[row], np.arange(len(word)) - first[row])
                 steps = np.append(0, np.cumsum(count))[first]
-                out = []
-                for k, name in enumerate(part.column("key").to_pylist()):
-                    own = slice(first[k], first[k + 1])
-                    if own.start == own.stop:
-                        out.append((name, 0, np.zeros(0, np.int64), 0.0, 1.0))
-                        continue
-                    found = sample_text(lattice, word[own], int(seed[k]), path[steps[k] : steps[k + 1]], count[own], samples)
-                    out += [(name, n, f["ids"], f["log_prob"], f["inclusion"]) for n, f in enumerate(found)]
+                full = np.flatnonzero(np.diff(first))
+                texts = [_sample_text(lattice, word[first[k] : first[k + 1]], int(seed[k]), path[steps[k] : steps[k + 1]],
+                                      count[first[k] : first[k + 1]], samples) for k in full]
+                found = dict(zip(full.tolist(), _in_step(lattice, texts, seed[full])))
+                none = [{"ids": np.zeros(0, np.int64), "log_prob": 0.0, "inclusion": 1.0}]
+                out = [(name, n, f["ids"], f["log_prob"], f["inclusion"])
+                       for k, name in enumerate(part.column("key").to_pylist()) for n, f in enumerate(found.get(k, none))]
                 for a in range(0, len(out), 2000):
                     keys, number, ids, log_prob, inclusion = zip(*out[a : a + 2000])
                     lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
@@ -253,6 +290,35 @@ def sample_segmentations(
     return rows.mapInArrow(run, "doc_id bigint, sample int, ids array<int>, log_prob double, inclusion double")
 
 
+def decode_ids(rows: DataFrame, model: str, ids: str = "ids") -> DataFrame:
+    """Add ``text``, the text that each row's piece ids spell.
+
+    Null ids give null and no ids an empty text.  A "▁" of the original text comes
+    back as a blank, as the vocabulary writes both alike.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import sentencepiece
+
+        pieces = sentencepiece.SentencePieceProcessor(model_file=model)
+        spelled = pa.array([
+            bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else b"" if pieces.is_control(i) else pieces.id_to_piece(i).encode()
+            for i in range(pieces.get_piece_size())
+        ], pa.large_binary())
+        for batch in batches:
+            lists = batch.column(ids)
+            joined = spelled.take(lists.flatten())
+            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
+            _, offsets, data = joined.buffers()
+            at = np.frombuffer(offsets, np.int64)[ends] if len(joined) else np.zeros(len(ends), np.int64)
+            texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(at), data or pa.py_buffer(b"")])
+            yield batch.append_column("text", pc.if_else(lists.is_valid(), texts, None).cast(pa.binary()))
+
+    schema = StructType([*rows.schema.fields, StructField("text", BinaryType())])
+    text = F.replace(F.make_valid_utf8(F.col("text").cast("string")), F.lit("▁"), F.lit(" "))
+    return rows.mapInArrow(run, schema).withColumn("text", F.substring(text, 2, 1 << 30))
+
+
 def document_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two sampled segmentations of every document."""
     return sample_segmentations(read_source(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
