@@ -169,6 +169,6 @@ def test_tables_replace_only_inside_own_run_folders(spark):
     own = workspace.table_path(workspace.new_run_dir(spark, "tables-test"), "t")
     tables.create_table(spark, own, df.schema)
     tables.append(df, own)
-    assert tables.replace(tables.read_table(spark, own).where("v IS NULL"), own).count() == 1
+    assert tables.overwrite(tables.read_table(spark, own).where("v IS NULL"), own).count() == 1
     assert tables.truncate(spark, own).count() == 0
     assert not workspace.made_in_this_run(spark, foreign)

@@ -29,7 +29,7 @@ def test_broken_overwrite_leaves_the_old_table(spark, run):
 
 def test_identity_batches_keep_their_keys(spark, run):
     def append(batch, *names):
-        return org.append_identity(spark.createDataFrame([(n,) for n in names], "name string"), ["name"], "id", f"{run}/loc", batch)
+        return org.append_batch(spark.createDataFrame([(n,) for n in names], "name string"), ["name"], "id", f"{run}/loc", batch)
 
     assert append("a", "x", "y") and append("b", "x", "z", "w")
     assert not append("a", "x", "y")

@@ -206,7 +206,7 @@ def distinct_departments(spark: SparkSession, source_dir: str) -> DataFrame:
     return org_dim_orgs(spark, source_dir).select("departments").distinct()
 
 
-def append_identity(rows: DataFrame, natural: list[str], key: str, path: str, batch: str) -> bool:
+def append_batch(rows: DataFrame, natural: list[str], key: str, path: str, batch: str) -> bool:
     """Append the distinct ``rows`` of a batch to the table at ``path``, with keys
     that follow its largest.  False, and nothing changes, if the batch is there.
 
@@ -246,7 +246,7 @@ def identity_append(spark: SparkSession, source_dir: str) -> DataFrame:
     monthly = spark.read.schema(f"{', '.join(f'{c} string' for c in LOCATION_KEY)}, batch string").parquet(f"{run}/monthly")
     path = workspace.table_path(run, "location")
     for month in monthly.select("batch").distinct().orderBy("batch").collect():
-        append_identity(monthly.filter(F.col("batch") == month.batch).drop("batch"), LOCATION_KEY, "loc_id", path, month.batch)
+        append_batch(monthly.filter(F.col("batch") == month.batch).drop("batch"), LOCATION_KEY, "loc_id", path, month.batch)
     schema = f"{', '.join(f'{c} string' for c in LOCATION_KEY)}, loc_id bigint, batch string"
     return spark.read.schema(schema).parquet(path).select("batch", *LOCATION_KEY, "loc_id")
 
