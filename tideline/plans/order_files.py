@@ -28,7 +28,7 @@ from tideline.plans import sales
 from tideline.plans.manifest import format_options
 from tideline.sources import csv as csv_src
 from tideline.sources import json_docs, json_files
-from tideline.sources.lines import file_columns
+from tideline.sources.lines import file_columns, landed_files
 
 FEEDS = {"in_sales_order": sales.INDIA_FIELDS, "us_sales_order": sales.US_FIELDS}
 REPORT = StructType([
@@ -67,14 +67,6 @@ class OrderTables:
         return ledger.read_ledger(spark, self.ledger, REPORT)
 
 
-def landed_files(spark: SparkSession, stage: str) -> DataFrame:
-    """Name below the stage, size and time of every file in it; contents aren't read."""
-    base = workspace.qualified(spark, stage).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(stage)
-    path, modified, size = file_columns(base, spark)
-    return files.select(path.alias("file_name"), size.alias("file_size"), modified.alias("file_last_modified"))
-
-
 def _lineage(row: str) -> list:
     return [F.col("path").alias("file_name"), F.col(row).alias("file_row_number"), F.col("modified").alias("file_last_modified"), F.col("size").alias("file_size")]
 
