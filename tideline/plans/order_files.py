@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from tideline import workspace
-from tideline.operators import ledger, loading
+from tideline.operators import ledger, loading, tables
 from tideline.plans import sales
 from tideline.plans.manifest import format_options
 from tideline.sources import csv as csv_src
@@ -203,3 +203,30 @@ def strict_report(spark: SparkSession, places: OrderTables) -> DataFrame:
     return tried.select(
         F.col("file_name").alias("path"), "table_name", "status", F.col("rows_loaded").alias("rows_added"), "bad_records", "first_bad", "bad_column"
     )
+
+
+def sell_loaded(spark: SparkSession, places: OrderTables, rates: DataFrame, run: str) -> DataFrame:
+    """Curate all loaded orders, build their star in ``run`` and account for every file.
+
+    Each record of a file was rejected, is unsold (not both paid and delivered) or
+    sold; a sold one has a fact row for every rate of its date.
+    """
+    orders = {feed: places.read(spark, name) for feed, name in (("india", "in_sales_order"), ("us", "us_sales_order"))}
+    orders = {feed: rows for feed, rows in orders.items() if rows is not None}
+    files = places.loaded_files(spark).groupBy("file_name").agg(F.sum("rows_loaded").alias("loaded"), F.sum("rows_rejected").alias("rejected"))
+    counts = ["records", "rejected", "unsold", "sold", "fact_rows", "unconverted"]
+    if not orders:
+        return spark.createDataFrame([], f"path string, {', '.join(f'{c} bigint' for c in counts)}, usd_total decimal(38,8)")
+    curated = reduce(DataFrame.unionByName, [sales.curate_feed(rows, rates, feed, ["file_name"]) for feed, rows in orders.items()])
+    curated = tables.overwrite(curated, workspace.table_path(run, "final_tbl"))
+    fact = sales.write_star(curated, run, ["file_name"]).fact
+    is_sold = (F.col("payment_status") == "Paid") & (F.col("shipping_status") == "Delivered")
+    sold = reduce(DataFrame.unionByName, [rows.select("file_name", is_sold.alias("is_sold")) for rows in orders.values()])
+    sold = sold.groupBy("file_name").agg(F.count_if("is_sold").alias("sold"))
+    usd = F.col("us_total_order_amt")
+    made = fact.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.count_if(usd.isNull()).alias("unconverted"), F.sum(usd).cast("decimal(38,8)").alias("usd_total")
+    )
+    found = files.join(sold, "file_name", "left").join(made, "file_name", "left").na.fill(0, ["sold", "fact_rows", "unconverted"])
+    found = found.withColumns({"records": F.col("loaded") + F.col("rejected"), "unsold": F.col("loaded") - F.col("sold")})
+    return found.select(F.col("file_name").alias("path"), *counts, "usd_total")

@@ -411,8 +411,9 @@ def usd(amount: Column, rate: Column) -> Column:
     return F.when(rate != 0, q).try_cast("decimal(23,8)")
 
 
-def curate_feed(orders: DataFrame, rates: DataFrame, feed: str) -> DataFrame:
-    """Paid, delivered orders of one feed with the rate of the exact order date."""
+def curate_feed(orders: DataFrame, rates: DataFrame, feed: str, more: Sequence[str] = ()) -> DataFrame:
+    """Paid, delivered orders of one feed with the rate of the exact order date, and
+    ``more`` of their columns."""
     cfg = FEEDS[feed]
     kept = orders.where((F.col("payment_status") == "Paid") & (F.col("shipping_status") == "Delivered"))
     rate = rates.select(F.col("date").alias("_rate_date"), F.col(cfg["rate"]).alias("_rate"))
@@ -440,12 +441,13 @@ def curate_feed(orders: DataFrame, rates: DataFrame, feed: str) -> DataFrame:
         "payment_provider",
         F.col(cfg["contact"]).alias("contact_num"),
         "shipping_address",
+        *more,
     )
 
 
-def curate(india: DataFrame, us: DataFrame, rates: DataFrame) -> DataFrame:
+def curate(india: DataFrame, us: DataFrame, rates: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """The curated table: both feeds under one schema, in USD, nothing de-duplicated."""
-    return curate_feed(india, rates, "india").unionByName(curate_feed(us, rates, "us"))
+    return curate_feed(india, rates, "india", more).unionByName(curate_feed(us, rates, "us", more))
 
 
 def latest_per_order(loaded: DataFrame) -> DataFrame:
@@ -537,9 +539,11 @@ def _lookup(fact: DataFrame, dim: DataFrame, fact_cols: list[str], dim_cols: lis
     return fact.join(d, cond, "left").drop(*[f"_d_{c}" for c in dim_cols])
 
 
-def fact_sales(curated: DataFrame, region: DataFrame, product: DataFrame, customer: DataFrame, payment: DataFrame) -> DataFrame:
+def fact_sales(
+    curated: DataFrame, region: DataFrame, product: DataFrame, customer: DataFrame, payment: DataFrame, more: Sequence[str] = ()
+) -> DataFrame:
     """One row per curated row with the keys of its four dimension rows
-    (natural keys matched with NULL equal to NULL) and six measures."""
+    (natural keys matched with NULL equal to NULL), six measures and ``more`` of its columns."""
     f = curated
     f = _lookup(f, region, REGION_KEY, REGION_KEY, "region_id_pk", "region_id_fk")
     cust_fact = ["customer_name", "contact_num", "shipping_address", "country", "region"]
@@ -558,6 +562,7 @@ def fact_sales(curated: DataFrame, region: DataFrame, product: DataFrame, custom
         "exchange_rate",
         F.col("us_total_order_amount").alias("us_total_order_amt"),
         F.col("usd_tax_amount").alias("usd_tax_amt"),
+        *more,
     )
 
 
@@ -570,8 +575,9 @@ class Star:
     fact: DataFrame
 
 
-def write_star(curated: DataFrame, run: str) -> Star:
-    """Write the four dimensions and the fact of a curated table into ``run``."""
+def write_star(curated: DataFrame, run: str, more: Sequence[str] = ()) -> Star:
+    """Write the four dimensions and the fact of a curated table into ``run``; the fact
+    keeps ``more`` of its columns."""
 
     def p(name: str) -> str:
         return workspace.table_path(run, name)
@@ -580,7 +586,7 @@ def write_star(curated: DataFrame, run: str) -> Star:
     product = tables.overwrite(dim_product(curated), p("product_dim"))
     customer = tables.overwrite(dim_customer(curated), p("customer_dim"))
     payment = tables.overwrite(dim_payment(curated), p("payment_dim"))
-    fact = tables.overwrite(fact_sales(curated, region, product, customer, payment), p("sales_fact"))
+    fact = tables.overwrite(fact_sales(curated, region, product, customer, payment, more), p("sales_fact"))
     return Star(region, product, customer, payment, fact)
 
 

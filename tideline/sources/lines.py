@@ -30,4 +30,8 @@ def landed_files(spark: SparkSession, stage: str) -> DataFrame:
     base = workspace.qualified(spark, stage).rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(stage)
     path, modified, size = file_columns(base, spark)
-    return files.select(path.alias("file_name"), size.alias("file_size"), modified.alias("file_last_modified"))
+    found = files.select(path.alias("file_name"), size.alias("file_size"), modified.alias("file_last_modified"))
+    # Readers leave out files without a byte.
+    empty = spark.createDataFrame(list(workspace.empty_files(spark, stage)), "file_name string, millis bigint")
+    time = utc_wall_clock(F.timestamp_millis("millis"), spark)
+    return found.unionByName(empty.select("file_name", F.lit(0).cast("bigint").alias("file_size"), time.alias("file_last_modified")))

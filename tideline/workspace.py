@@ -107,6 +107,20 @@ def list_tree(spark: SparkSession, root: str):
         yield full[len(base):] if full.startswith(base) else full, int(st.getLen()), int(st.getModificationTime())
 
 
+def empty_files(spark: SparkSession, root: str):
+    """Yield (relative path, modification millis) of the files below ``root`` without a
+    byte, hidden ones left out."""
+    fs, p = _fs_path(spark, root)
+    base = str(fs.makeQualified(p).toString()).rstrip("/") + "/"
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        if st.getLen() == 0:
+            name = str(st.getPath().toString()).removeprefix(base)
+            if not any(part.startswith(("_", ".")) for part in name.split("/")):
+                yield name, int(st.getModificationTime())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst`` (a folder move is atomic on HDFS and local disks)."""
     fs, s = _fs_path(spark, src)
