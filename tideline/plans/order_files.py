@@ -28,7 +28,7 @@ from tideline.plans import sales
 from tideline.plans.manifest import format_options
 from tideline.sources import csv as csv_src
 from tideline.sources import json_docs, json_files
-from tideline.sources.lines import file_columns, landed_files
+from tideline.sources.lines import file_columns, landed_files, many_files
 
 FEEDS = {"in_sales_order": sales.INDIA_FIELDS, "us_sales_order": sales.US_FIELDS}
 REPORT = StructType([
@@ -87,7 +87,8 @@ def json_orders(spark: SparkSession, stage: str, files: list[str]) -> DataFrame:
     """Typed US orders of JSON array files; ``closed`` is false where one is cut short.
     A file without elements has one row without a number."""
     base = workspace.qualified(spark, stage).rstrip("/") + "/"
-    texts = spark.read.text([f"{stage.rstrip('/')}/{f}" for f in files], wholetext=True)
+    with many_files(spark):
+        texts = spark.read.text([f"{stage.rstrip('/')}/{f}" for f in files], wholetext=True)
     found = json_files.elements(texts.select(*file_columns(base, spark), "value"))
     doc = json_docs.parse_object(F.col("element")).alias("doc")
     return sales.typed_us(found.select(doc, F.col("element").alias("doc_text"), *_lineage("element_no"), "closed"), ["closed"])
