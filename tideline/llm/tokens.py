@@ -1,9 +1,11 @@
 """Fast exact encoding with the tokenizers library.
 
-Both vocabularies split a text into short pieces before they merge anything,
-and never across a blank.  Corpora repeat most of their words, so the encoder
-keeps the ids of the words it has seen and sends only new ones to the library.
-The ids equal those of encoding the whole text at once.
+Both vocabularies split a text into short pieces before they merge anything.
+Texts in Latin letters are split here in the same way.  Corpora repeat most of
+their pieces, so the encoder keeps the ids of those it has seen and sends only
+new ones to the library's merges.  Other texts are split at blanks, which no piece
+crosses, and their words are kept likewise.  The ids equal those of encoding the
+whole text at once.
 """
 
 from __future__ import annotations
@@ -11,12 +13,15 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words, and parts of words, whose ids one task process keeps.
-KEPT_WORDS = 300_000
+# Pieces whose ids one task process keeps, half of them since they were last used.
+KEPT_PIECES = 500_000
+# Of other texts: words, and parts of words.
+KEPT_WORDS = 150_000
 
 # Letters and digits whose lower case and composition don't depend on what is
 # around them, and characters among which there is no white space.
@@ -26,6 +31,12 @@ _BLANK = re.compile(f"[ ](?=[{_INK}])")
 _SPACES = re.compile("[ \t\n\r\f\v]+")
 _PARTS = re.compile(f"(?<=[{_PLAIN}])(?=[.,;:!?|])|(?<=[{_INK}])(?=\n[{_INK}])|(?<=[{_INK}]\n)(?=[{_INK}])")
 _LETTERS = re.compile(f"[{_PLAIN}]+")
+# How either vocabulary splits texts that hold no other characters than these:
+# ASCII, Latin letters, and common signs that are neither letters nor numbers.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_OTHER = re.compile(f"[^\t-\r -~{_LATIN}¡-©«-¬®-±´¶-¸»¿×÷‐-‧]")
+_WITH_BLANKS = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?[0-9]+| ?[^\\s{_LATIN}0-9]+|\\s+(?!\\S)|\\s+")
+_WITHOUT_BLANKS = re.compile(f"'(?:[stmd]|re|ve|ll)|[{_LATIN}]+|[0-9]|[^\\s{_LATIN}0-9]+")
 # One piece for either vocabulary, which the merges can take as it is.
 _PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
@@ -73,6 +84,8 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.drops_space = drops_space
         self.mark = self._encode(_MARK)[0]
+        self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # pieces used again move back; the others go
         self.kept: dict[str, bytes] = {}  # by word, without the blank before it
         self.parts: dict[str, bytes] = {}
 
@@ -91,6 +104,16 @@ class Encoder:
                 a = b + 4 + line
         return out
 
+    def _merged(self, pieces: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids."""
+        merge = self.tokenizer.model.tokenize
+        for p in pieces:
+            if p.isascii() and p.isprintable():  # only a blank is spelled otherwise
+                spelled = p.replace(" ", "Ġ")
+            else:
+                spelled = p.encode().decode("latin-1").translate(_SPELLED)
+            yield p, array("I", [t.id for t in merge(spelled)]).tobytes()
+
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of words not seen before, put together from those of their parts."""
         parts = {w: _PARTS.split(w if self.drops_space else " " + w) for w in words}
@@ -101,11 +124,8 @@ class Encoder:
         if len(seen) + len(new) > KEPT_WORDS:
             seen.clear()
             new = {p for x in parts.values() for p in x}
-        merge = self.tokenizer.model.tokenize
         words = [p for p in new if _PIECE.fullmatch(p)]
-        for p in words:
-            spelled = p.encode().decode("latin-1").translate(_SPELLED)
-            seen[p] = array("I", [t.id for t in merge(spelled)]).tobytes()
+        seen.update(self._merged(words))
         new.difference_update(words)
         odd = [p for p in new if _MARK in p or p[-1:].isspace()]
         plain = list(new.difference(odd))
@@ -115,6 +135,19 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, four bytes each."""
+        if _OTHER.search(text):
+            return self._encode_words(text)
+        found = _WITHOUT_BLANKS.findall(text.lower()) if self.drops_space else _WITH_BLANKS.findall(text)
+        new = set(found).difference(self.pieces)
+        if new:
+            if len(self.pieces) + len(new) > KEPT_PIECES // 2:
+                self.older, self.pieces, new = self.pieces, {}, set(found)
+            again = {p: self.older[p] for p in new if p in self.older}
+            self.pieces.update(again)
+            self.pieces.update(self._merged(new.difference(again)))
+        return b"".join(map(self.pieces.__getitem__, found))
+
+    def _encode_words(self, text: str) -> bytes:
         if self.drops_space:
             head, words = b"", _SPACES.split(text)
         else:
