@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from tideline.llm.sampling import SHARPNESS, decode_ids, sample_segmentations
+from tideline.llm.sampling import SHARPNESS, Vocabulary, decode_ids, sample_segmentations
 from tideline.llm.tokens import tokenizer_file
 
 
@@ -64,3 +64,14 @@ def test_ids_decode_to_the_text(spark, model):
     rows = decode_ids(sample_segmentations(docs, model, 3), model).collect()
     assert {r.doc_id for r in rows} == set(range(len(texts))) and all(r.text == texts[r.doc_id] for r in rows)
     assert [r.text for r in decode_ids(spark.createDataFrame([(None,), ([],)], "ids array<int>"), model).collect()] == [None, ""]
+
+
+def test_every_piece_is_found(model):
+    s, vocabulary = sentencepiece.SentencePieceProcessor(model_file=model), Vocabulary(model)
+    assert vocabulary.alike > 1  # some pieces share the first bits of their hashes
+    ids = [i for i in range(s.get_piece_size()) if not (s.is_byte(i) or s.is_control(i) or s.is_unknown(i) or s.is_unused(i))]
+    pieces = [s.id_to_piece(i).encode() for i in ids]
+    ends = np.cumsum([len(p) for p in pieces])
+    starts = ends - [len(p) for p in pieces]
+    a, b, found = vocabulary.edges(np.frombuffer(b"".join(pieces), np.uint8), np.repeat(ends, ends - starts))
+    assert set(zip(starts.tolist(), ends.tolist(), ids)) <= set(zip(a.tolist(), b.tolist(), found.tolist()))

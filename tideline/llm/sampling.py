@@ -57,8 +57,12 @@ class Vocabulary:
         value = stretch_hashes(prefix_sums(joined), end - size, end)
         order = np.argsort(value)
         self.hashes, self.ids = value[order], np.array([pieces.get(s, -1) for s in starts])[order]
-        self.held = np.zeros(1 << 22, bool)  # by the first bits of a hash; most that aren't pieces end here
-        self.held[self.hashes >> np.uint64(42)] = True
+        # By the first bits of a hash: whether any piece has them (most stretches end here), and which is the first.
+        bits = self.hashes >> np.uint64(42)
+        self.held, self.first = np.zeros(1 << 22, bool), np.zeros(1 << 22, np.int32)
+        self.held[bits] = True
+        self.first[bits[::-1]] = np.arange(len(bits))[::-1]
+        self.alike = int(np.bincount(bits.astype(np.int64)).max())  # at most so many share them
         rank = np.arange(model.get_piece_size()) + 10.0
         self.weight = -SHARPNESS * np.log(rank)
 
@@ -78,8 +82,14 @@ class Vocabulary:
             value = stretch_hashes(sums, at, at + size)
             held = self.held[value >> np.uint64(42)]
             at, value = at[held], value[held]
-            k = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
+            k = self.first[value >> np.uint64(42)]
             fits = self.hashes[k] == value
+            other = np.flatnonzero(~fits)
+            for more in range(1, self.alike):
+                after = np.minimum(k[other] + more, len(self.hashes) - 1)
+                same = self.hashes[after] == value[other]
+                k[other[same]], fits[other[same]] = after[same], True
+                other = other[~same]
             at, ids = at[fits], self.ids[k[fits]]
             whole = ids >= 0
             out.append((at[whole], at[whole] + size, ids[whole]))
@@ -110,7 +120,9 @@ class _Lattice:
         left = np.zeros(n, np.int64)  # bytes to the word's end
         left[node] = np.repeat(size, size) - inside
         source = node[a]
-        order = np.argsort(left[source] * n + source, kind="stable")
+        order = np.argsort(source, kind="stable")  # by bytes left, then by node
+        far = left[source[order]]
+        order = order[np.argsort(far.astype(np.uint16) if size.max(initial=0) < 65536 else far, kind="stable")]
         source, self.ids = source[order], ids[order]
         target, weight = source + (b - a)[order], vocabulary.weight[ids[order]]
         total = np.where(left == 0, 0.0, -np.inf)
@@ -122,10 +134,11 @@ class _Lattice:
                 value = weight[new[x] : last] + total[target[new[x] : last]]
                 total[source[new[x:y]]] = np.logaddexp.reduceat(value, new[x:y] - new[x])
         chance = weight + total[target] - total[source]
-        order = np.argsort(source + (1 - np.exp(chance)) * 0.999)  # likely steps first
+        share = np.exp(chance)
+        order = np.argsort(source + (1 - share) * 0.999)  # likely steps first
         self.source, self.target, self.ids, self.log_chance = source[order], target[order], self.ids[order], chance[order]
         self.begin = np.append(0, np.cumsum(np.bincount(self.source, minlength=n)))
-        self.sums = np.append(0, np.cumsum(np.exp(self.log_chance)))
+        self.sums = np.append(0, np.cumsum(share[order]))
 
     def step(self, node: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """A random edge out of each node."""
@@ -138,10 +151,30 @@ class _Lattice:
         return edge
 
 
+def _mixed(counter: np.ndarray) -> np.ndarray:
+    return mix(counter.astype(np.uint64) + np.uint64(1))
+
+
+def _from_bits(bits: np.ndarray) -> np.ndarray:
+    return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
+
+
 def _uniform(seed: np.ndarray, counter: np.ndarray) -> np.ndarray:
     """Numbers in (0, 1), fixed by seed and counter."""
-    bits = mix(seed + mix(counter.astype(np.uint64) + np.uint64(1)))
-    return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
+    return _from_bits(mix(seed + _mixed(counter)))
+
+
+@cache
+def _step_counters(sample: int, size: int) -> np.ndarray:
+    """The mixed counters of a sample's first ``size`` steps, the same for all texts."""
+    return _mixed(np.arange(size) + (1 << 60) + (sample << 40))
+
+
+def _step_noise(key: np.ndarray, sample: int, n: int) -> np.ndarray:
+    """A number in (0, 1) for each of the ``n`` steps of a text's sample."""
+    size = 1 << 16
+    counters = _step_counters(sample, size)[:n] if n <= size else _mixed(np.arange(n) + (1 << 60) + (sample << 40))
+    return _from_bits(mix(key + counters))
 
 
 def _walk(lattice: _Lattice, node: np.ndarray, seed: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,20 +205,18 @@ def _sample_text(
     at once.
     """
     key = np.array([seed], np.uint64)
-    found, regions = [], []  # regions: values and bans of the sets each path leaves
+    # Regions: the sets that each path leaves, with the bans there.  The set with the least delay has the largest value.
+    found, regions = [], []
     path, value, split, banned = first, float(-np.log(-np.log(_uniform(key, np.array([2**62]))[0]))), 0, []
     for k in range(samples + 1):
         if k:
-            best = max(range(len(regions)), key=lambda r: regions[r][0].max(initial=-np.inf))
-            values, parent, counts, at, bans = regions[best]
-            if not len(values) or values.max() == -np.inf:
-                value = -np.inf
-                break
-            split = int(values.argmax())
-            value = float(values[split])
-            if k == samples:
+            tops = [-np.logaddexp(-top, delay.min(initial=np.inf)) for top, delay, *_ in regions]
+            value = float(max(tops))
+            if value == -np.inf or k == samples:
                 break
-            values[split] = -np.inf
+            _, delay, parent, counts, at, bans = regions[tops.index(max(tops))]
+            split = int(delay.argmin())
+            delay[split] = np.inf
             banned = [*(bans if split == at else []), int(parent[split])]
             word = int(np.searchsorted(np.cumsum(counts), split, "right"))
             node = lattice.source[parent[split]]
@@ -206,11 +237,11 @@ def _sample_text(
             gone[split] += np.exp(lattice.log_chance[banned]).sum()
         other = np.where(gone < 1 - 1e-12, np.log1p(-np.minimum(gone, 1 - 1e-12)), -np.inf)
         mass = np.cumsum(chance) - chance + other
-        noise = -np.log(_uniform(key, np.arange(len(path)) + (1 << 60) + (k << 40)))
-        with np.errstate(over="ignore", divide="ignore"):
-            values = -np.logaddexp(-value, np.log(noise) - mass)  # Gumbel values below the path's own
-        values[:split] = -np.inf
-        regions.append([values, path, count, split, banned])
+        # Gumbel values below the path's own: -logaddexp(-value, delay).
+        with np.errstate(divide="ignore"):
+            delay = np.log(-np.log(_step_noise(key, k, len(path)))) - mass
+        delay[:split] = np.inf
+        regions.append((value, delay, path, count, split, banned))
     for f in found:  # chance to be among the samples, given the first value that isn't
         f["inclusion"] = float(-np.expm1(-np.exp(min(f["log_prob"] - value, 50.0)))) if value > -np.inf else 1.0
     return found
